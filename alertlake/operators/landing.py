@@ -82,9 +82,13 @@ def strict_keys(lines: DataFrame) -> DataFrame:
 
 
 def last_file(lines: DataFrame) -> DataFrame:
-    """The lines of the landing file with the largest file_path."""
-    newest = lines.agg(F.max("file_path").alias("file_path"))
-    return lines.join(F.broadcast(newest), "file_path")
+    """The lines of the landing file with the largest file_path.
+
+    The path is found first (one value), so the file filter reaches the scan
+    and checks that follow only see that file's lines.
+    """
+    newest = lines.agg(F.max("file_path")).first()[0]
+    return lines.where(F.col("file_path") == F.lit(newest))
 
 
 def unseen(batch: DataFrame, target: DataFrame) -> DataFrame:

@@ -1,0 +1,7 @@
+"""Reference SQL of the queries whose result plain SQL can state.
+
+Each text runs on DuckDB with the input tables registered as views under
+their own names; the tests compare the Spark jobs with it.
+"""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -83,7 +83,17 @@ def gate(spark: SparkSession, layers: Layers = Layers(), tz: str = TZ,
 def publish_fact(spark: SparkSession, root: str | None = None, layers: Layers = Layers(),
                  checked: bool = True, partition_by_date: bool = False, tz: str = TZ,
                  excluded=EXCLUDED_CATEGORIES) -> PublishResult:
-    """Rebuilds the fact from raw and replaces the stored table whole.
+    """Rebuilds the fact from the raw layer's tables and replaces the stored table whole."""
+    return publish_fact_from(spark, spark.table(layers.fq("raw", "raw_alerts")),
+                             spark.table(layers.fq("raw", "cities")), root, layers, checked,
+                             partition_by_date, tz, excluded)
+
+
+def publish_fact_from(spark: SparkSession, raw: DataFrame, cities: DataFrame,
+                      root: str | None = None, layers: Layers = Layers(), checked: bool = True,
+                      partition_by_date: bool = False, tz: str = TZ,
+                      excluded=EXCLUDED_CATEGORIES) -> PublishResult:
+    """Rebuilds the fact from ``raw`` and ``cities`` and replaces the stored table whole.
 
     With ``checked`` the 27 checks run first and any failure keeps the
     previous fact; the failing checks are logged and returned.
@@ -91,11 +101,11 @@ def publish_fact(spark: SparkSession, root: str | None = None, layers: Layers =
     root = warehouse_root(spark, root)
     table = layers.fq("analysis", FACT)
     if checked:
-        failures = quality.failures_of(gate(spark, layers, tz, excluded))
+        failures = quality.failures_of(quality.quality_gate(raw, cities, tz, excluded))
         if failures:
             log.warning("fact %s not rebuilt; %d checks failed: %s", table, len(failures), failures)
             return PublishResult(False, table, failures)
-    rows = build_fact(spark, layers, tz, excluded)
+    rows = fact_ops.fct_alerts(raw, cities, tz, excluded)
     wh.publish_table(spark, root, layers.analysis, FACT, rows,
                      ("alert_date",) if partition_by_date else ())
     return PublishResult(True, table)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 from ..functions import col
 from ..functions.text import base_city_name
 from ..operators import dashboard as d, geo
-from .modeling import fact
+from .modeling import FACT_ROWS_SQL, fact
 
 
 def _filtered(spark, tables_dir, city=None, category=None, start=None, end=None) -> DataFrame:
@@ -145,3 +145,36 @@ def city_alerts_last_month(spark, tables_dir, place: str = "Kiryat Ovalim",
     kept = f.where((col(base_city_name("city")) == F.lit(place))
                    & F.col("alert_date").between(F.add_months(t, -1), t))
     return kept.agg(F.count(F.lit(1)).alias("alerts"))
+
+
+# Reference SQL (DuckDB) of the unfiltered dashboard and map jobs; the tests
+# compare them with the jobs. The fact rows come from FACT_ROWS_SQL.
+
+TOTAL_ALERTS_SQL = f"SELECT count(*) AS alerts FROM ({FACT_ROWS_SQL}) f"
+
+CITIES_AFFECTED_SQL = f"SELECT count(DISTINCT city) AS places FROM ({FACT_ROWS_SQL}) f"
+
+DISTINCT_CATEGORIES_SQL = f"SELECT count(DISTINCT category_desc) AS categories FROM ({FACT_ROWS_SQL}) f"
+
+ALERTS_BY_CATEGORY_SQL = f"""
+SELECT category_desc, count(*) AS alerts FROM ({FACT_ROWS_SQL}) f
+WHERE category_desc IS NOT NULL GROUP BY category_desc
+"""
+
+GEO_COUNTS_SQL = f"""
+SELECT latitude, longitude, city, count(*) AS alert_count FROM ({FACT_ROWS_SQL}) f
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+GROUP BY latitude, longitude, city
+"""
+
+MAP_SUMMARY_SQL = f"SELECT count(*) AS points, max(alert_count) AS max_count FROM ({GEO_COUNTS_SQL}) g"
+
+TOP_CITIES_SQL = f"""
+SELECT city, alert_count FROM ({GEO_COUNTS_SQL}) g
+ORDER BY alert_count DESC, city, latitude, longitude LIMIT 10
+"""
+
+TOP_CITY_SQL = f"""
+SELECT city, alert_count FROM ({GEO_COUNTS_SQL}) g
+ORDER BY alert_count DESC, city, latitude, longitude LIMIT 1
+"""

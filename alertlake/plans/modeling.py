@@ -96,3 +96,63 @@ def local_days_of_week(spark, tables_dir):
 def json_lines(spark, tables_dir):
     """Each raw record as one JSON line of its eight feed fields, nulls kept."""
     return raw_alerts(spark, tables_dir).select("rid", col(encode_record()).alias("line"))
+
+
+# Reference SQL (DuckDB, over the tables registered as views by name) of the
+# jobs above whose result plain SQL states exactly; the tests compare them.
+
+# Leading and trailing whitespace of any script, as an RE2 pattern.
+EDGE_SPACE_RE2 = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+
+EXCLUDE_CATEGORIES_SQL = """
+SELECT * FROM raw_alerts WHERE category IS NOT NULL AND category NOT IN (13, 14)
+"""
+
+BASE_CITY_NAME_SQL = rf"""
+SELECT rid, data, regexp_replace(split_part(data, ' - ', 1), '{EDGE_SPACE_RE2}', '', 'g') AS base_name
+FROM raw_alerts
+"""
+
+LATITUDE_SQL = rf"""
+SELECT cityId, location,
+       CAST(NULLIF(regexp_replace(regexp_extract(location, '\(([^,]+),', 1), '{EDGE_SPACE_RE2}', '', 'g'), '')
+            AS DOUBLE) AS latitude
+FROM cities
+"""
+
+LONGITUDE_SQL = rf"""
+SELECT cityId, location,
+       CAST(NULLIF(regexp_replace(regexp_extract(location, '^[^,]*,\s*([^)]+)\)', 1), '{EDGE_SPACE_RE2}', '', 'g'), '')
+            AS DOUBLE) AS longitude
+FROM cities
+"""
+
+UNMATCHED_PLACES_SQL = rf"""
+WITH staged AS (
+  SELECT regexp_replace(split_part(data, ' - ', 1), '{EDGE_SPACE_RE2}', '', 'g') AS base_name
+  FROM raw_alerts WHERE category IS NOT NULL AND category NOT IN (13, 14)
+)
+SELECT base_name, count(*) AS alerts
+FROM staged s
+WHERE base_name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cities c WHERE c.name = s.base_name)
+GROUP BY base_name
+"""
+
+# Staged alerts with their base name, joined to cities with parsed coordinates:
+# the fact's rows without its time columns.
+FACT_ROWS_SQL = rf"""
+WITH c AS (
+  SELECT name,
+         CAST(NULLIF(regexp_replace(regexp_extract(location, '\(([^,]+),', 1), '{EDGE_SPACE_RE2}', '', 'g'), '')
+              AS DOUBLE) AS latitude,
+         CAST(NULLIF(regexp_replace(regexp_extract(location, '^[^,]*,\s*([^)]+)\)', 1), '{EDGE_SPACE_RE2}', '', 'g'), '')
+              AS DOUBLE) AS longitude
+  FROM cities
+), a AS (
+  SELECT data AS city, category_desc,
+         regexp_replace(split_part(data, ' - ', 1), '{EDGE_SPACE_RE2}', '', 'g') AS base_name
+  FROM raw_alerts WHERE category IS NOT NULL AND category NOT IN (13, 14)
+)
+SELECT a.city, a.category_desc, c.latitude, c.longitude
+FROM a LEFT JOIN c ON a.base_name = c.name
+"""

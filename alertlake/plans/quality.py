@@ -14,3 +14,24 @@ def check_unique(spark, tables_dir):
 
 def quality_gate(spark, tables_dir):
     return quality.quality_gate(raw_alerts(spark, tables_dir), cities(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) of check_unique: distinct non-NULL keys seen more than once.
+CHECK_UNIQUE_SQL = """
+WITH staged AS (SELECT rid FROM raw_alerts WHERE category IS NOT NULL AND category NOT IN (13, 14))
+SELECT 'raw_alerts' AS table_name, 'rid' AS column_name, 'unique' AS "check",
+       (SELECT count(*) FROM (SELECT rid FROM raw_alerts WHERE rid IS NOT NULL
+                              GROUP BY rid HAVING count(*) > 1)) AS failures
+UNION ALL
+SELECT 'stg_alarms__alarms', 'alarm_id', 'unique',
+       (SELECT count(*) FROM (SELECT rid FROM staged WHERE rid IS NOT NULL
+                              GROUP BY rid HAVING count(*) > 1))
+UNION ALL
+SELECT 'cities', 'cityId', 'unique',
+       (SELECT count(*) FROM (SELECT cityId FROM cities WHERE cityId IS NOT NULL
+                              GROUP BY cityId HAVING count(*) > 1))
+UNION ALL
+SELECT 'stg_cities__cities', 'city_id', 'unique',
+       (SELECT count(*) FROM (SELECT cityId FROM cities WHERE cityId IS NOT NULL
+                              GROUP BY cityId HAVING count(*) > 1))
+"""

@@ -10,7 +10,9 @@ from .dashboard import geocoded_only
 SIZE_BASE = 3000.0
 SIZE_SPAN = 40000.0
 
-RANK_ORDER = (F.desc("alert_count"), F.asc("city"), F.asc("latitude"), F.asc("longitude"))
+def rank_order() -> tuple:
+    """Largest count first; ties by city, then coordinates, for a total order."""
+    return (F.desc("alert_count"), F.asc("city"), F.asc("latitude"), F.asc("longitude"))
 
 
 def geo_counts(fact: DataFrame) -> DataFrame:
@@ -47,12 +49,12 @@ def map_points(geo: DataFrame) -> DataFrame:
 
 
 def geo_ranked(geo: DataFrame) -> DataFrame:
-    return geo.orderBy(*RANK_ORDER)
+    return geo.orderBy(*rank_order())
 
 
 def top_cities(geo: DataFrame, k: int = 10) -> DataFrame:
     """Leaderboard of the k largest points (a top-k, planned as TakeOrderedAndProject)."""
-    return geo.orderBy(*RANK_ORDER).limit(k).select("city", "alert_count")
+    return geo.orderBy(*rank_order()).limit(k).select("city", "alert_count")
 
 
 def top_city(geo: DataFrame) -> DataFrame:

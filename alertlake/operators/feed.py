@@ -112,5 +112,6 @@ def snapshot_rows(snapshots: DataFrame) -> DataFrame:
 def snapshot_ingest(target: DataFrame, snapshots: DataFrame,
                     stamp: dt.datetime | None = None) -> DataFrame:
     """Target rows plus the rows a snapshot-by-snapshot merge inserts, in capture order."""
-    new = first_source_rows(snapshot_rows(snapshots), target, ["captured_at", "snapshot_id"])
+    new = first_source_rows(snapshot_rows(snapshots), target, ["captured_at", "snapshot_id"],
+                            small_batch=False)
     return target.select(*FEED_FIELDS, "ingested_at").unionByName(stamped(new, stamp))

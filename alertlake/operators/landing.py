@@ -91,23 +91,27 @@ def last_file(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("file_path") == F.lit(newest))
 
 
-def unseen(batch: DataFrame, target: DataFrame) -> DataFrame:
+def unseen(batch: DataFrame, target: DataFrame, small_batch: bool | None = None) -> DataFrame:
     """Batch rows whose rid is NULL or matches no target rid; repeats kept.
 
-    When the batch's distinct rids are proven few, history is semi-joined to
-    them by broadcast, so the large target is scanned (rid only) but never
-    shuffled. Otherwise both sides shuffle on rid.
+    For a small batch (a micro-batch or one file), history is semi-joined to
+    the batch's rids by broadcast, so the large target is scanned (rid only)
+    but never shuffled. Otherwise both sides shuffle on rid, which also lays
+    the rows out for any later work keyed by rid. ``small_batch`` None means
+    the batch's distinct rids are counted (up to the broadcast bound) to decide.
     """
     keys = batch.where(F.col("rid").isNotNull()).select("rid").distinct()
     stored = target.where(F.col("rid").isNotNull()).select("rid")
-    if bounded(keys):
+    if small_batch is None:
+        small_batch = bounded(keys)
+    if small_batch:
         seen = stored.join(F.broadcast(keys), "rid", "left_semi").distinct()
         return batch.join(F.broadcast(seen), "rid", "left_anti")
     return batch.join(stored, "rid", "left_anti")
 
 
 def first_source_rows(rows: DataFrame, target: DataFrame, order: list[str],
-                      once: bool = False) -> DataFrame:
+                      once: bool = False, small_batch: bool | None = None) -> DataFrame:
     """Rows to insert when sources are merged one by one in ``order``.
 
     A non-NULL rid is inserted from the first source holding it, unless the
@@ -116,7 +120,7 @@ def first_source_rows(rows: DataFrame, target: DataFrame, order: list[str],
     before the shuffle by rid, so they never pile up in one task.
     """
     nulls = rows.where(F.col("rid").isNull())
-    fresh = unseen(rows.where(F.col("rid").isNotNull()), target)
+    fresh = unseen(rows.where(F.col("rid").isNotNull()), target, small_batch)
     key = F.struct(*[F.col(c) for c in order])
     by_rid = Window.partitionBy("rid")
     if once:
@@ -143,7 +147,7 @@ def insert_only_merge(target: DataFrame, batch: DataFrame,
 def backfill_rows(target: DataFrame, lines: DataFrame, once: bool = False) -> DataFrame:
     """Loaded landing rows that a file-by-file merge in file_path order inserts."""
     return first_source_rows(loaded_rows(lines), target, ["file_path", "line_no"] if once
-                             else ["file_path"], once)
+                             else ["file_path"], once, small_batch=False)
 
 
 def ignored_revisions(target: DataFrame, lines: DataFrame) -> DataFrame:

@@ -113,7 +113,8 @@ def rejected_snapshots(spark, tables_dir):
 def snapshot_ingest(spark, tables_dir, log_dir=None):
     """Accepted snapshots merged in capture order; returns the resulting raw table."""
     rows = landing.first_source_rows(feed.snapshot_rows(_snapshots(spark, tables_dir)),
-                                     _raw(spark, tables_dir), ["captured_at", "snapshot_id"])
+                                     _raw(spark, tables_dir), ["captured_at", "snapshot_id"],
+                                     small_batch=False)
     return _merged(spark, tables_dir, rows, None, log_dir)
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from ..session import spread
+
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """The table ``name`` stored as ``<tables_dir>/<name>.parquet``, spread over the cluster's tasks."""
+    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
 
 
 def table_or_empty(spark: SparkSession, name: str, schema) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ..config import FEED_FIELDS, LANDING_RETENTION_DAYS
 from ..functions import col
@@ -111,25 +111,27 @@ def unseen(batch: DataFrame, target: DataFrame, small_batch: bool | None = None)
 
 
 def first_source_rows(rows: DataFrame, target: DataFrame, order: list[str],
-                      once: bool = False, small_batch: bool | None = None) -> DataFrame:
+                      small_batch: bool | None = None) -> DataFrame:
     """Rows to insert when sources are merged one by one in ``order``.
 
     A non-NULL rid is inserted from the first source holding it, unless the
-    target already has it; with ``once`` only that source's first row, else
-    all of its rows. NULL-rid rows are all inserted. NULL rids are set apart
+    target already has it: all rows of the rid whose ``order`` values are the
+    least. When ``order`` identifies a row (file_path, line_no), that is one
+    row per rid. NULL-rid rows are all inserted. NULL rids are set apart
     before the shuffle by rid, so they never pile up in one task.
+
+    The first source of each rid is a partial (map-side) aggregate, joined
+    back on rid and the order columns: a rid seen in very many sources stays
+    one aggregate row, and a skewed join partition can be split at run time.
     """
     nulls = rows.where(F.col("rid").isNull())
     fresh = unseen(rows.where(F.col("rid").isNotNull()), target, small_batch)
-    key = F.struct(*[F.col(c) for c in order])
-    by_rid = Window.partitionBy("rid")
-    if once:
-        ranked = fresh.withColumn("_n", F.row_number().over(by_rid.orderBy(*order)))
-        firsts = ranked.where(F.col("_n") == 1).drop("_n")
-    else:
-        firsts = (fresh.withColumn("_first", F.min(key).over(by_rid))
-                  .where(key == F.col("_first")).drop("_first"))
-    return firsts.unionByName(nulls)
+    keys = list(order)
+    firsts = (fresh.groupBy("rid").agg(F.min(F.struct(*[F.col(c) for c in keys])).alias("_first"))
+              .select("rid", *[F.col(f"_first.{c}").alias(c) for c in keys]))
+    if small_batch:
+        firsts = F.broadcast(firsts)
+    return fresh.join(firsts, ["rid", *keys], "left_semi").unionByName(nulls)
 
 
 def stamped(rows: DataFrame, stamp: dt.datetime | None = None) -> DataFrame:
@@ -147,7 +149,7 @@ def insert_only_merge(target: DataFrame, batch: DataFrame,
 def backfill_rows(target: DataFrame, lines: DataFrame, once: bool = False) -> DataFrame:
     """Loaded landing rows that a file-by-file merge in file_path order inserts."""
     return first_source_rows(loaded_rows(lines), target, ["file_path", "line_no"] if once
-                             else ["file_path"], once, small_batch=False)
+                             else ["file_path"], small_batch=False)
 
 
 def ignored_revisions(target: DataFrame, lines: DataFrame) -> DataFrame:

@@ -134,3 +134,25 @@ def test_replayed_micro_batch_writes_its_rows_once(spark, lines, target, tmp_pat
     handler(lines, 0)
     handler(lines, 0)
     assert store.read().count() == 1 + L.backfill_rows(target, lines).count()
+
+
+def test_backfill_equals_file_by_file_replay(spark, data_dir):
+    """The one-pass backfill equals merging the loaded files one at a time, in order."""
+    from alertlake.sources.tables import read
+    tables_dir = str(data_dir / "sf0.001")
+    lines, raw = read(spark, tables_dir, "landing_lines"), read(spark, tables_dir, "raw_alerts")
+    loaded = L.loaded_rows(lines).select("file_path", "line_no", "rid").toPandas()
+    seen = {r for r in raw.select("rid").toPandas()["rid"].dropna().astype(int)}
+    expected = []
+    for path, rows in sorted(loaded.groupby("file_path"), key=lambda kv: kv[0]):
+        batch_new = set()
+        for line_no, rid in zip(rows["line_no"], rows["rid"]):
+            if rid != rid or rid is None:
+                expected.append((path, int(line_no), None))
+            elif int(rid) not in seen:
+                expected.append((path, int(line_no), int(rid)))
+                batch_new.add(int(rid))
+        seen |= batch_new
+    got = [(r.file_path, r.line_no, r.rid) for r in
+           L.backfill_rows(raw, lines).select("file_path", "line_no", "rid").collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)

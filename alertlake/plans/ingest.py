@@ -22,7 +22,7 @@ MERGE_STAMP = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read(spark, tables_dir, "landing_lines")
+    return read(spark, tables_dir, "landing_lines", parse_heavy=True)
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read(spark, tables_dir, "feed_snapshots")
+    return read(spark, tables_dir, "feed_snapshots", parse_heavy=True)
 
 
 def store_for(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> RawStore:

@@ -14,7 +14,7 @@ from ..sources.tables import read
 
 
 def raw_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read(spark, tables_dir, "raw_alerts")
+    return read(spark, tables_dir, "raw_alerts", parse_heavy=True)
 
 
 def cities(spark: SparkSession, tables_dir: str) -> DataFrame:

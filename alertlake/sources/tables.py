@@ -8,9 +8,15 @@ from pyspark.sql.utils import AnalysisException
 from ..session import spread
 
 
-def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``<tables_dir>/<name>.parquet``, spread over the cluster's tasks."""
-    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+def read(spark: SparkSession, tables_dir: str, name: str, parse_heavy: bool = False) -> DataFrame:
+    """The table ``name`` stored as ``<tables_dir>/<name>.parquet``.
+
+    ``parse_heavy`` marks tables whose rows are parsed at length (JSON lines,
+    payloads, web pages, clock texts): when their scan splits into fewer
+    partitions than the cluster has cores, the rows are spread first.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if parse_heavy else df
 
 
 def table_or_empty(spark: SparkSession, name: str, schema) -> DataFrame:

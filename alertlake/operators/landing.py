@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 from ..config import FEED_FIELDS, LANDING_RETENTION_DAYS
 from ..functions import col
 from ..functions.jsonl import extra_keys, field_value, is_object, parse, record_ok
-from ..session import bounded, broadcast_if_small
+from ..session import bounded
 
 RAW_COLUMNS = FEED_FIELDS + ("ingested_at",)
 
@@ -58,8 +58,13 @@ def failed_files(lines: DataFrame) -> DataFrame:
 
 
 def loaded_rows(lines: DataFrame) -> DataFrame:
-    """Typed rows of every non-NULL line of the files that load, with file_path, line_no and landed_at."""
-    rejected = broadcast_if_small(failed_files(lines).select("file_path"))
+    """Typed rows of every non-NULL line of the files that load, with file_path, line_no and landed_at.
+
+    The rejected-file list carries no hint: it is one row per rejected file,
+    and adaptive execution broadcasts it once its measured size is small,
+    without evaluating the lines an extra time to check.
+    """
+    rejected = failed_files(lines).select("file_path")
     rows = decoded(lines).where(F.col("line").isNotNull())
     return (rows.join(rejected, "file_path", "left_anti")
             .select("file_path", "line_no", "landed_at", *FEED_FIELDS))
@@ -163,7 +168,7 @@ def ignored_revisions(target: DataFrame, lines: DataFrame) -> DataFrame:
     first = loaded.groupBy("rid").agg(F.min(F.struct(
         F.col("file_path"), F.col("line_no"), *values)).alias("_f"))
     keys = first.select("rid")
-    stored = (target.join(broadcast_if_small(keys), "rid", "left_semi")
+    stored = (target.join(keys, "rid", "left_semi")
               .groupBy("rid").agg(F.min(F.struct(*values)).alias("_s")))
     kept = first.join(stored, "rid", "left")
     joined = loaded.join(kept, "rid")

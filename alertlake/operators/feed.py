@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ..config import FEED_FIELDS, TZ
 from ..functions import col
@@ -57,12 +57,14 @@ def latest_per_key(snapshots: DataFrame, tz: str = TZ) -> DataFrame:
     """Valid-array snapshots with their landing key, keeping per key only the
     latest capture (the larger snapshot_id on equal instants).
 
-    The window is keyed by the landing minute, so at most a few captures meet
-    in one group.
+    The winner of each key is a small aggregate of (captured_at, snapshot_id),
+    joined back by snapshot_id, so the large payloads are never shuffled.
     """
     keyed = with_landing_key(_parsed(snapshots), tz)
-    w = Window.partitionBy("landing_key").orderBy(F.desc("captured_at"), F.desc("snapshot_id"))
-    return keyed.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+    winners = (keyed.groupBy("landing_key")
+               .agg(F.max(F.struct("captured_at", "snapshot_id")).alias("_w"))
+               .select(F.col("_w.snapshot_id").alias("snapshot_id")))
+    return keyed.join(winners, "snapshot_id", "left_semi")
 
 
 def landed_lines(snapshots: DataFrame, tz: str = TZ) -> DataFrame:

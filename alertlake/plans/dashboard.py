@@ -178,3 +178,35 @@ TOP_CITY_SQL = f"""
 SELECT city, alert_count FROM ({GEO_COUNTS_SQL}) g
 ORDER BY alert_count DESC, city, latitude, longitude LIMIT 1
 """
+
+ALERTS_BY_HOUR_SQL = f"""
+SELECT alert_hour, count(*) AS alerts FROM ({FACT_ROWS_SQL}) f
+WHERE alert_hour IS NOT NULL GROUP BY alert_hour
+"""
+
+ALERTS_BY_DAY_SQL = f"""
+SELECT alert_date, count(*) AS alerts FROM ({FACT_ROWS_SQL}) f
+WHERE alert_date IS NOT NULL GROUP BY alert_date
+"""
+
+TOP_CATEGORIES_SQL = f"""
+SELECT category_desc, count(*) AS alerts FROM ({FACT_ROWS_SQL}) f
+WHERE category_desc IS NOT NULL GROUP BY category_desc
+ORDER BY alerts DESC, category_desc LIMIT 10
+"""
+
+ALERTS_LAST_WEEK_SQL = f"""
+SELECT count(*) AS alerts FROM ({FACT_ROWS_SQL}) f
+WHERE alert_date BETWEEN DATE '2026-11-20' - 7 AND DATE '2026-11-20'
+"""
+
+MOST_ALERTED_CITY_SQL = f"""
+SELECT city, count(*) AS alert_count FROM ({FACT_ROWS_SQL}) f
+WHERE city IS NOT NULL GROUP BY city ORDER BY alert_count DESC, city LIMIT 1
+"""
+
+CITY_ALERTS_LAST_MONTH_SQL = f"""
+SELECT count(*) AS alerts FROM ({FACT_ROWS_SQL}) f
+WHERE base_name = 'Kiryat Ovalim'
+  AND alert_date BETWEEN CAST(DATE '2026-11-20' - INTERVAL 1 MONTH AS DATE) AND DATE '2026-11-20'
+"""

@@ -139,7 +139,8 @@ GROUP BY base_name
 """
 
 # Staged alerts with their base name, joined to cities with parsed coordinates:
-# the fact's rows without its time columns.
+# the fact's rows with its local date and hour. The clock text is read in the
+# alert zone and turned back into local wall time, as the fact does.
 FACT_ROWS_SQL = rf"""
 WITH c AS (
   SELECT name,
@@ -150,9 +151,12 @@ WITH c AS (
   FROM cities
 ), a AS (
   SELECT data AS city, category_desc,
-         regexp_replace(split_part(data, ' - ', 1), '{EDGE_SPACE_RE2}', '', 'g') AS base_name
+         regexp_replace(split_part(data, ' - ', 1), '{EDGE_SPACE_RE2}', '', 'g') AS base_name,
+         timezone('Asia/Jerusalem', timezone('Asia/Jerusalem',
+                  try_strptime(alertDate, '%Y-%m-%dT%H:%M:%S'))) AS local_wall
   FROM raw_alerts WHERE category IS NOT NULL AND category NOT IN (13, 14)
 )
-SELECT a.city, a.category_desc, c.latitude, c.longitude
+SELECT a.city, a.category_desc, a.base_name, CAST(a.local_wall AS DATE) AS alert_date,
+       hour(a.local_wall) AS alert_hour, c.latitude, c.longitude
 FROM a LEFT JOIN c ON a.base_name = c.name
 """

@@ -21,6 +21,12 @@ CASES = [
     (dashboard.geo_counts, dashboard.GEO_COUNTS_SQL),
     (dashboard.map_summary, dashboard.MAP_SUMMARY_SQL),
     (dashboard.top_city, dashboard.TOP_CITY_SQL),
+    (dashboard.alerts_by_hour, dashboard.ALERTS_BY_HOUR_SQL),
+    (dashboard.alerts_by_day, dashboard.ALERTS_BY_DAY_SQL),
+    (dashboard.top_categories, dashboard.TOP_CATEGORIES_SQL),
+    (dashboard.alerts_last_week, dashboard.ALERTS_LAST_WEEK_SQL),
+    (dashboard.most_alerted_city, dashboard.MOST_ALERTED_CITY_SQL),
+    (dashboard.city_alerts_last_month, dashboard.CITY_ALERTS_LAST_MONTH_SQL),
     (quality.check_unique, quality.CHECK_UNIQUE_SQL),
 ]
 

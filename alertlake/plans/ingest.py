@@ -130,3 +130,39 @@ def landing_sink(spark, tables_dir, root: str | None = None, tz: str = TZ):
     target = root or fresh_dir(spark, "landing")
     landing_files.write_landing_files(feed.landing_records(_snapshots(spark, tables_dir), tz), target)
     return landing_files.landing_report(landing_files.read_landing_files(spark, target))
+
+
+# Reference SQL (DuckDB) of the landing reports. A line is bad unless it is a
+# JSON object whose integer fields are integers or null and whose text fields
+# are strings or null (missing fields pass, other keys are ignored).
+_LINE_CHECK_SQL = """
+SELECT file_path, line_no, line, landed_at,
+  line IS NOT NULL AND NOT coalesce(
+    json_valid(line) AND json_type(line) = 'OBJECT'
+    AND coalesce(json_type(line, '$.rid'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
+    AND coalesce(json_type(line, '$.category'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
+    AND coalesce(json_type(line, '$.matrix_id'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
+    AND coalesce(json_type(line, '$.data'), 'NULL') IN ('NULL', 'VARCHAR')
+    AND coalesce(json_type(line, '$.date'), 'NULL') IN ('NULL', 'VARCHAR')
+    AND coalesce(json_type(line, '$.time'), 'NULL') IN ('NULL', 'VARCHAR')
+    AND coalesce(json_type(line, '$.alertDate'), 'NULL') IN ('NULL', 'VARCHAR')
+    AND coalesce(json_type(line, '$.category_desc'), 'NULL') IN ('NULL', 'VARCHAR'), false) AS bad
+FROM landing_lines
+"""
+
+LANDING_FAILED_FILES_SQL = f"""
+SELECT file_path, count(line) AS lines, count(*) FILTER (WHERE bad) AS bad_lines,
+       CAST(min(line_no) FILTER (WHERE bad) AS INTEGER) AS first_bad_line
+FROM ({_LINE_CHECK_SQL}) l
+GROUP BY file_path HAVING count(*) FILTER (WHERE bad) > 0
+"""
+
+LANDING_STRICT_KEYS_SQL = """
+SELECT file_path, line_no,
+       list_sort(list_distinct(list_filter(json_keys(line), lambda k: k NOT IN
+         ('rid', 'data', 'date', 'time', 'alertDate', 'category', 'category_desc', 'matrix_id')))) AS extra_keys
+FROM landing_lines
+WHERE line IS NOT NULL AND json_valid(line) AND json_type(line) = 'OBJECT'
+  AND len(list_filter(json_keys(line), lambda k: k NOT IN
+         ('rid', 'data', 'date', 'time', 'alertDate', 'category', 'category_desc', 'matrix_id'))) > 0
+"""

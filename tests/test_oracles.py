@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from alertlake.plans import dashboard, modeling, quality
+from alertlake.plans import dashboard, ingest, modeling, quality
 
 from helpers import duckdb_rows, rows_of, same_multiset
 
@@ -28,9 +28,12 @@ CASES = [
     (dashboard.most_alerted_city, dashboard.MOST_ALERTED_CITY_SQL),
     (dashboard.city_alerts_last_month, dashboard.CITY_ALERTS_LAST_MONTH_SQL),
     (quality.check_unique, quality.CHECK_UNIQUE_SQL),
+    (quality.check_not_null, quality.CHECK_NOT_NULL_SQL),
+    (ingest.landing_failed_files, ingest.LANDING_FAILED_FILES_SQL),
+    (ingest.landing_strict_keys, ingest.LANDING_STRICT_KEYS_SQL),
 ]
 
-TABLES = ["raw_alerts", "cities"]
+TABLES = ["raw_alerts", "cities", "landing_lines"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

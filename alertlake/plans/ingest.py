@@ -166,3 +166,22 @@ WHERE line IS NOT NULL AND json_valid(line) AND json_type(line) = 'OBJECT'
   AND len(list_filter(json_keys(line), lambda k: k NOT IN
          ('rid', 'data', 'date', 'time', 'alertDate', 'category', 'category_desc', 'matrix_id'))) > 0
 """
+
+NEW_ALERTS_SQL = f"""
+WITH l AS ({_LINE_CHECK_SQL}),
+rejected AS (SELECT file_path FROM l GROUP BY file_path HAVING bool_or(bad)),
+loaded AS (
+  SELECT file_path, line_no,
+         CAST(json_extract(line, '$.rid') AS BIGINT) AS rid,
+         json_extract_string(line, '$.data') AS data,
+         json_extract_string(line, '$.date') AS date,
+         json_extract_string(line, '$.time') AS time,
+         json_extract_string(line, '$.alertDate') AS alertDate,
+         CAST(json_extract(line, '$.category') AS BIGINT) AS category,
+         json_extract_string(line, '$.category_desc') AS category_desc,
+         CAST(json_extract(line, '$.matrix_id') AS BIGINT) AS matrix_id
+  FROM l WHERE line IS NOT NULL AND file_path NOT IN (SELECT file_path FROM rejected)
+)
+SELECT * FROM loaded
+WHERE rid IS NULL OR rid NOT IN (SELECT rid FROM raw_alerts WHERE rid IS NOT NULL)
+"""

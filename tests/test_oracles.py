@@ -31,6 +31,7 @@ CASES = [
     (quality.check_not_null, quality.CHECK_NOT_NULL_SQL),
     (ingest.landing_failed_files, ingest.LANDING_FAILED_FILES_SQL),
     (ingest.landing_strict_keys, ingest.LANDING_STRICT_KEYS_SQL),
+    (ingest.new_alerts_anti_join, ingest.NEW_ALERTS_SQL),
 ]
 
 TABLES = ["raw_alerts", "cities", "landing_lines"]

@@ -67,18 +67,6 @@ def latest_per_key(snapshots: DataFrame, tz: str = TZ) -> DataFrame:
     return keyed.join(winners, "snapshot_id", "left_semi")
 
 
-def landed_lines(snapshots: DataFrame, tz: str = TZ) -> DataFrame:
-    """The NDJSON content of every landed file: (file_path, line_no, line).
-
-    Each element becomes its own JSON text, every key and null kept. An empty
-    array lands an empty file and gives no row here.
-    """
-    kept = latest_per_key(snapshots, tz)
-    return kept.select(F.col("landing_key").alias("file_path"),
-                       F.posexplode("_elements").alias("line_no", "_e")).select(
-        "file_path", F.col("line_no").cast("int").alias("line_no"), F.to_json("_e").alias("line"))
-
-
 def landing_records(snapshots: DataFrame, tz: str = TZ) -> DataFrame:
     """What a landing sink writes: (file_path, line_no, line), with one NULL line for an empty file."""
     kept = latest_per_key(snapshots, tz)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from ..session import spread
 
@@ -17,13 +16,3 @@ def read(spark: SparkSession, tables_dir: str, name: str, parse_heavy: bool = Fa
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     return spread(df) if parse_heavy else df
-
-
-def table_or_empty(spark: SparkSession, name: str, schema) -> DataFrame:
-    """Catalog table ``name``; an empty frame of ``schema`` when it does not exist yet."""
-    try:
-        if spark.catalog.tableExists(name):
-            return spark.table(name)
-    except AnalysisException:
-        pass
-    return spark.createDataFrame([], schema)

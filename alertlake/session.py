@@ -13,16 +13,17 @@ from .config import BROADCAST_ROW_LIMIT
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local session), a fresh folder is made and
-    registered as the checkpoint directory, so later calls agree on it.
+    Only a local session may run without the setting: it then gets a fresh
+    folder, registered as its checkpoint directory so later calls agree. On
+    a cluster a missing setting is an error, since every executor must see
+    what the jobs write.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
         root = tempfile.mkdtemp(prefix="alertlake-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

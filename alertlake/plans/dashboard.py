@@ -147,7 +147,7 @@ def city_alerts_last_month(spark, tables_dir, place: str = "Kiryat Ovalim",
     return kept.agg(F.count(F.lit(1)).alias("alerts"))
 
 
-# Reference SQL (DuckDB) of the unfiltered dashboard and map jobs; the tests
+# Expected-result SQL (DuckDB) of the unfiltered dashboard and map jobs; the tests
 # compare them with the jobs. The fact rows come from FACT_ROWS_SQL.
 
 TOTAL_ALERTS_SQL = f"SELECT count(*) AS alerts FROM ({FACT_ROWS_SQL}) f"

@@ -132,7 +132,7 @@ def landing_sink(spark, tables_dir, root: str | None = None, tz: str = TZ):
     return landing_files.landing_report(landing_files.read_landing_files(spark, target))
 
 
-# Reference SQL (DuckDB) of the landing reports. A line is bad unless it is a
+# Expected-result SQL (DuckDB) of the landing reports. A line is bad unless it is a
 # JSON object whose integer fields are integers or null and whose text fields
 # are strings or null (missing fields pass, other keys are ignored).
 _LINE_CHECK_SQL = """

@@ -98,7 +98,7 @@ def json_lines(spark, tables_dir):
     return raw_alerts(spark, tables_dir).select("rid", col(encode_record()).alias("line"))
 
 
-# Reference SQL (DuckDB, over the tables registered as views by name) of the
+# Expected-result SQL (DuckDB, over the tables registered as views by name) of the
 # jobs above whose result plain SQL states exactly; the tests compare them.
 
 # Leading and trailing whitespace of any script, as an RE2 pattern.

@@ -16,7 +16,7 @@ def quality_gate(spark, tables_dir):
     return quality.quality_gate(raw_alerts(spark, tables_dir), cities(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) of check_unique: distinct non-NULL keys seen more than once.
+# Expected-result SQL (DuckDB) of check_unique: distinct non-NULL keys seen more than once.
 CHECK_UNIQUE_SQL = """
 WITH staged AS (SELECT rid FROM raw_alerts WHERE category IS NOT NULL AND category NOT IN (13, 14))
 SELECT 'raw_alerts' AS table_name, 'rid' AS column_name, 'unique' AS "check",
@@ -37,7 +37,7 @@ SELECT 'stg_cities__cities', 'city_id', 'unique',
 """
 
 
-# Reference SQL (DuckDB) of check_not_null: NULL rows per required column.
+# Expected-result SQL (DuckDB) of check_not_null: NULL rows per required column.
 CHECK_NOT_NULL_SQL = r"""
 WITH s AS (SELECT * FROM raw_alerts WHERE category IS NOT NULL AND category NOT IN (13, 14)),
 c AS (

@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL on DuckDB, over the test tables."""
+"""Jobs compared with SQL stating their expected result, run on DuckDB over the test tables."""
 
 from __future__ import annotations
 
@@ -39,13 +39,13 @@ TABLES = ["raw_alerts", "cities", "landing_lines"]
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, folder, job, sql):
+def test_job_matches_expected_sql(spark, data_dir, folder, job, sql):
     tables_dir = str(data_dir / folder)
     assert same_multiset(rows_of(job(spark, tables_dir)), duckdb_rows(sql, tables_dir, TABLES))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_leaderboard_order_matches_reference_sql(spark, data_dir, folder):
+def test_leaderboard_order_matches_expected_sql(spark, data_dir, folder):
     tables_dir = str(data_dir / folder)
     got = rows_of(dashboard.top_cities(spark, tables_dir))
     assert got == duckdb_rows(dashboard.TOP_CITIES_SQL, tables_dir, TABLES)

@@ -103,6 +103,11 @@ def alerts_by_day(fact: DataFrame) -> DataFrame:
     return counts_by(fact, "alert_date").orderBy("alert_date")
 
 
+def alerts_by_weekday(fact: DataFrame) -> DataFrame:
+    """Counts per local weekday, Sunday 1 to Saturday 7, in weekday order."""
+    return counts_by(fact, "alert_day_of_week").orderBy("alert_day_of_week")
+
+
 def top_categories(fact: DataFrame, k: int = 10) -> DataFrame:
     """The k most frequent labels; ties broken by label so the result is stable."""
     return alerts_by_category(fact).orderBy(F.desc("alerts"), "category_desc").limit(k)

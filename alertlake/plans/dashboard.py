@@ -76,6 +76,10 @@ def alerts_by_day(spark, tables_dir, **filters):
     return d.alerts_by_day(_filtered(spark, tables_dir, **filters))
 
 
+def alerts_by_weekday(spark, tables_dir, **filters):
+    return d.alerts_by_weekday(_filtered(spark, tables_dir, **filters))
+
+
 def top_categories(spark, tables_dir, **filters):
     return d.top_categories(_filtered(spark, tables_dir, **filters))
 
@@ -210,3 +214,8 @@ SELECT count(*) AS alerts FROM ({FACT_ROWS_SQL}) f
 WHERE base_name = 'Kiryat Ovalim'
   AND alert_date BETWEEN CAST(DATE '2026-11-20' - INTERVAL 1 MONTH AS DATE) AND DATE '2026-11-20'
 """
+
+ALERTS_BY_WEEKDAY_SQL = f"""
+SELECT dayofweek(alert_date) + 1 AS alert_day_of_week, count(*) AS alerts FROM ({FACT_ROWS_SQL}) f
+WHERE alert_date IS NOT NULL GROUP BY 1
+"""

@@ -23,6 +23,7 @@ CASES = [
     (dashboard.top_city, dashboard.TOP_CITY_SQL),
     (dashboard.alerts_by_hour, dashboard.ALERTS_BY_HOUR_SQL),
     (dashboard.alerts_by_day, dashboard.ALERTS_BY_DAY_SQL),
+    (dashboard.alerts_by_weekday, dashboard.ALERTS_BY_WEEKDAY_SQL),
     (dashboard.top_categories, dashboard.TOP_CATEGORIES_SQL),
     (dashboard.alerts_last_week, dashboard.ALERTS_LAST_WEEK_SQL),
     (dashboard.most_alerted_city, dashboard.MOST_ALERTED_CITY_SQL),

@@ -1,0 +1,133 @@
+"""Quality rules: plain text statistics, and a likelihood ratio of hashed n-grams.
+
+The n-grams of trusted documents and those of the whole corpus give two
+multinomial distributions over a fixed number of buckets. A document is kept
+when its n-grams are, on average, not much likelier in the corpus at large
+than among the trusted documents.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+from ..sources.tables import read
+
+SPACES = r"[\x20\x09-\x0D]+"
+SYMBOLS = "#*$%&|<>"
+
+# Runs of letters and digits, or of marks.
+TOKENS = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
+
+
+@dataclass(frozen=True)
+class QualityRules:
+    """Limits of the rules; ``trusted_sample`` bounds the trusted documents that are used."""
+
+    min_words: int = 50
+    max_repeat_percent: int = 50
+    buckets: int = 10_000
+    min_ratio: float = -0.25
+    trusted_sample: int = 20_000
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def repeated_words(words: Column) -> Column:
+    """How many words lie in a three-word window that occurs more than once."""
+    window = lambda all_words: F.transform(F.sequence(F.lit(0), F.size(all_words) - 3), lambda i: F.struct(
+        F.xxhash64(F.get(all_words, i), F.get(all_words, i + 1), F.get(all_words, i + 2)).alias("hash"), i.alias("at")))
+    same = lambda x, y: F.coalesce(x["hash"] == y["hash"], F.lit(False))
+    repeated = lambda windows: F.filter(
+        windows, lambda w, i: same(w, F.get(windows, i - 1)) | same(w, F.get(windows, i + 1)))
+    places = F.array_sort(F.transform(bound(F.sort_array(bound(words, window)), repeated), lambda w: w["at"]))
+    covered = F.aggregate(
+        places, F.struct(F.lit(0).alias("end"), F.lit(0).alias("words")),
+        lambda done, at: F.struct((at + 3).alias("end"), (done["words"] + at + 3 - F.greatest(done["end"], at)).alias("words")),
+        lambda done: done["words"])
+    return F.when(F.size(words) >= 4, covered).otherwise(0)
+
+
+def statistics(text: Column, rules: QualityRules) -> Column:
+    """The plain statistics of a text, and whether it fails their limits, as a struct."""
+    text = F.coalesce(text, F.lit(""))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+
+    def of(words: Column) -> Column:
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+            bound(lines, lambda all_lines: F.size(all_lines) - F.size(F.array_distinct(all_lines))).cast("long").alias("n_dup_lines"),
+            repeated_words(words).cast("long").alias("n_repeat_words"))
+
+    found = bound(F.filter(F.split(text, SPACES), lambda word: word != ""), of)
+    failed = lambda s: (s["n_words"] < rules.min_words) | (100 * s["n_repeat_words"] > rules.max_repeat_percent * s["n_words"])
+    return bound(found, lambda s: F.struct(s.alias("values"), failed(s).alias("failed")))
+
+
+def ngram_buckets(text: Column, buckets: int) -> Column:
+    """The buckets of a text's tokens and of its pairs of neighbouring tokens."""
+    def of(tokens: Column) -> Column:
+        pairs = F.zip_with(tokens, F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))), lambda a, b: F.xxhash64(a, b))
+        return F.transform(F.concat(F.transform(tokens, lambda t: F.xxhash64(t)), pairs), lambda h: F.pmod(h, F.lit(buckets)).cast("int"))
+
+    return bound(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKENS), F.lit(0)), of)
+
+
+def bucket_ratios(documents: DataFrame, trusted: DataFrame, rules: QualityRules) -> list[float]:
+    """For each bucket, the log ratio of its share among trusted documents to that in all.
+
+    All documents count towards the corpus. Of ``trusted`` (doc_id), a sample
+    of bounded size is used, chosen by hash.
+    """
+    sample = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rules.trusted_sample)
+    sample = F.broadcast(sample.withColumn("trusted", F.lit(1)))
+    grams = documents.select("doc_id", F.explode(ngram_buckets(F.col("text"), rules.buckets)).alias("bucket"))
+    # Counted per document first: each of them then meets the sample once per bucket at most.
+    counts = (grams.join(sample, "doc_id", "left").groupBy("bucket")
+              .agg(F.count("*").alias("n"), F.count("trusted").alias("t")))
+    table = F.broadcast(documents.sparkSession.range(rules.buckets).select(F.col("id").cast("int").alias("bucket")))
+    counts = table.join(counts, "bucket", "left").na.fill(0)
+    total, target = counts.agg(F.sum("n"), F.sum("t")).first()
+    if not target:
+        return [0.0] * rules.buckets
+    ratio = F.log((F.col("t") + 1) / (target + rules.buckets)) - F.log((F.col("n") + 1) / (total + rules.buckets))
+    return [r[0] for r in counts.select(F.round(ratio, 6), "bucket").orderBy("bucket").collect()]
+
+
+def judge(documents: DataFrame, trusted: DataFrame, rules: QualityRules | None = None) -> DataFrame:
+    """``documents`` (doc_id, text and others) with the column ``quality``.
+
+    ``quality`` is a struct: the plain statistics (n_words, word_chars,
+    n_symbols, n_dup_lines, n_repeat_words), base_failed, ratio (mean log ratio
+    of the document's n-grams) and kept. A column of that name is replaced. A
+    NULL text counts as empty, fails and is not kept. Without trusted documents
+    the ratio is zero. Repeated rows and NULL ids are judged each for itself.
+    """
+    rules = rules or QualityRules()
+    ratios = ",".join(map(str, bucket_ratios(documents.select("doc_id", "text"), trusted, rules)))
+    weights = F.split(F.lit(ratios), ",").cast("array<double>")
+    ratio = bound(ngram_buckets(F.col("text"), rules.buckets), lambda grams: F.coalesce(
+        F.aggregate(grams, F.lit(0.0), lambda total, b: total + F.get(weights, b)) / F.nullif(F.size(grams), F.lit(0)), F.lit(0.0)))
+    verdict = bound(F.struct(statistics(F.col("text"), rules).alias("plain"), ratio.alias("ratio")), lambda q: F.struct(
+        q["plain"]["values"].alias("values"), q["plain"]["failed"].alias("base_failed"), q["ratio"].alias("ratio"),
+        (~q["plain"]["failed"] & (q["ratio"] >= rules.min_ratio)).alias("kept")))
+    return documents.withColumn("quality", verdict)
+
+
+def trusted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ids labelled as good and not toxic."""
+    return read(spark, tables_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, and by what figures?"""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return judge(documents, trusted_documents(spark, tables_dir)).select(
+        "doc_id", "quality.values.*", "quality.base_failed", "quality.kept", "quality.ratio")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -38,37 +39,51 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def repeated_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs more than once."""
-    window = lambda all_words: F.transform(F.sequence(F.lit(0), F.size(all_words) - 3), lambda i: F.struct(
-        F.xxhash64(F.get(all_words, i), F.get(all_words, i + 1), F.get(all_words, i + 2)).alias("hash"), i.alias("at")))
-    same = lambda x, y: F.coalesce(x["hash"] == y["hash"], F.lit(False))
-    repeated = lambda windows: F.filter(
-        windows, lambda w, i: same(w, F.get(windows, i - 1)) | same(w, F.get(windows, i + 1)))
-    places = F.array_sort(F.transform(bound(F.sort_array(bound(words, window)), repeated), lambda w: w["at"]))
-    covered = F.aggregate(
+def following(values: Column) -> Column:
+    """A hash of each value and the next one; none for the last."""
+    pairs = F.zip_with(values, F.slice(values, 2, F.size(values)), lambda a, b: F.xxhash64(a, b))
+    return F.slice(pairs, 1, F.greatest(F.size(values) - 1, F.lit(0)))
+
+
+def covered_words(places: Column) -> Column:
+    """How many words the three-word windows at sorted ``places`` cover."""
+    return F.aggregate(
         places, F.struct(F.lit(0).alias("end"), F.lit(0).alias("words")),
         lambda done, at: F.struct((at + 3).alias("end"), (done["words"] + at + 3 - F.greatest(done["end"], at)).alias("words")),
         lambda done: done["words"])
-    return F.when(F.size(words) >= 4, covered).otherwise(0)
 
 
-def statistics(text: Column, rules: QualityRules) -> Column:
-    """The plain statistics of a text, and whether it fails their limits, as a struct."""
-    text = F.coalesce(text, F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+# Word positions take so many bits beside the hash of a window when windows are sorted.
+PLACE_BITS = 24
 
-    def of(words: Column) -> Column:
-        return F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-            (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-            bound(lines, lambda all_lines: F.size(all_lines) - F.size(F.array_distinct(all_lines))).cast("long").alias("n_dup_lines"),
-            repeated_words(words).cast("long").alias("n_repeat_words"))
 
-    found = bound(F.filter(F.split(text, SPACES), lambda word: word != ""), of)
-    failed = lambda s: (s["n_words"] < rules.min_words) | (100 * s["n_repeat_words"] > rules.max_repeat_percent * s["n_words"])
-    return bound(found, lambda s: F.struct(s.alias("values"), failed(s).alias("failed")))
+def with_statistics(rows: DataFrame, rules: QualityRules) -> DataFrame:
+    """``rows`` with plain statistics of ``text`` and whether they fail the limits.
+
+    Each step is a column of its own, so that none is computed twice.
+    """
+    low = (1 << PLACE_BITS) - 1
+    # Equal windows are neighbours once sorted; whole hashes decide whether neighbours are equal.
+    same = lambda x, y: F.coalesce(
+        F.get("windows", x.bitwiseAND(low).cast("int")) == F.get("windows", y.bitwiseAND(low).cast("int")), F.lit(False))
+    repeated = F.filter("ordered", lambda w, i: same(w, F.get("ordered", i - 1)) | same(w, F.get("ordered", i + 1)))
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    return (rows
+            .withColumn("words", F.filter(F.split("text", SPACES), lambda word: word != ""))
+            .withColumn("lines", lines)
+            .withColumn("pairs", following(F.col("words")))
+            .withColumn("windows", following(F.col("pairs")))
+            .withColumn("windows", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.col("windows")))
+            .withColumn("ordered", F.array_sort(F.transform("windows", lambda h, i: h.bitwiseAND(~low).bitwiseOR(i.cast("long")))))
+            .withColumn("places", F.array_sort(F.transform(repeated, lambda w: w.bitwiseAND(low).cast("int"))))
+            .select(*rows.columns,
+                    F.size("words").cast("long").alias("n_words"),
+                    F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+                    (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+                    (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+                    F.coalesce(covered_words(F.col("places")), F.lit(0)).cast("long").alias("n_repeat_words"))
+            .withColumn("base_failed", (F.col("n_words") < rules.min_words) |
+                        (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))))
 
 
 def ngram_buckets(text: Column, buckets: int) -> Column:
@@ -88,17 +103,16 @@ def bucket_ratios(documents: DataFrame, trusted: DataFrame, rules: QualityRules)
     """
     sample = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rules.trusted_sample)
     sample = F.broadcast(sample.withColumn("trusted", F.lit(1)))
-    grams = documents.select("doc_id", F.explode(ngram_buckets(F.col("text"), rules.buckets)).alias("bucket"))
-    # Counted per document first: each of them then meets the sample once per bucket at most.
-    counts = (grams.join(sample, "doc_id", "left").groupBy("bucket")
-              .agg(F.count("*").alias("n"), F.count("trusted").alias("t")))
-    table = F.broadcast(documents.sparkSession.range(rules.buckets).select(F.col("id").cast("int").alias("bucket")))
-    counts = table.join(counts, "bucket", "left").na.fill(0)
-    total, target = counts.agg(F.sum("n"), F.sum("t")).first()
+    grams = documents.join(sample, "doc_id", "left").select(
+        "trusted", F.explode(ngram_buckets(F.col("text"), rules.buckets)).alias("bucket"))
+    counts = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("t"))
+    found = {row.bucket: (row.n, row.t) for row in counts.collect()}  # at most one row per bucket
+    total, target = (sum(column) for column in zip((0, 0), *found.values()))
     if not target:
         return [0.0] * rules.buckets
-    ratio = F.log((F.col("t") + 1) / (target + rules.buckets)) - F.log((F.col("n") + 1) / (total + rules.buckets))
-    return [r[0] for r in counts.select(F.round(ratio, 6), "bucket").orderBy("bucket").collect()]
+    scale = log((total + rules.buckets) / (target + rules.buckets))
+    shares = (found.get(bucket, (0, 0)) for bucket in range(rules.buckets))
+    return [round(log((t + 1) / (n + 1)) + scale, 6) for n, t in shares]
 
 
 def judge(documents: DataFrame, trusted: DataFrame, rules: QualityRules | None = None) -> DataFrame:
@@ -113,12 +127,15 @@ def judge(documents: DataFrame, trusted: DataFrame, rules: QualityRules | None =
     rules = rules or QualityRules()
     ratios = ",".join(map(str, bucket_ratios(documents.select("doc_id", "text"), trusted, rules)))
     weights = F.split(F.lit(ratios), ",").cast("array<double>")
-    ratio = bound(ngram_buckets(F.col("text"), rules.buckets), lambda grams: F.coalesce(
-        F.aggregate(grams, F.lit(0.0), lambda total, b: total + F.get(weights, b)) / F.nullif(F.size(grams), F.lit(0)), F.lit(0.0)))
-    verdict = bound(F.struct(statistics(F.col("text"), rules).alias("plain"), ratio.alias("ratio")), lambda q: F.struct(
-        q["plain"]["values"].alias("values"), q["plain"]["failed"].alias("base_failed"), q["ratio"].alias("ratio"),
-        (~q["plain"]["failed"] & (q["ratio"] >= rules.min_ratio)).alias("kept")))
-    return documents.withColumn("quality", verdict)
+    row = F.struct(*[c for c in documents.columns if c != "quality"]).alias("row")
+    rows = documents.select(row, F.coalesce("text", F.lit("")).alias("text"))
+    scored = (with_statistics(rows, rules)
+              .withColumn("grams", ngram_buckets(F.col("text"), rules.buckets))
+              .withColumn("ratio", F.aggregate("grams", F.lit(0.0), lambda total, b: total + F.get(weights, b))
+                          / F.greatest(F.size("grams"), F.lit(1)))
+              .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= rules.min_ratio)))
+    return scored.select("row.*", F.struct("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                           "base_failed", "ratio", "kept").alias("quality"))
 
 
 def trusted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,4 +147,4 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents pass the quality rules, and by what figures?"""
     documents = read(spark, tables_dir, "documents").select("doc_id", "text")
     return judge(documents, trusted_documents(spark, tables_dir)).select(
-        "doc_id", "quality.values.*", "quality.base_failed", "quality.kept", "quality.ratio")
+        "doc_id", "quality.*")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from alertlake.llm.contamination import benchmark_matches
 from alertlake.llm.near_duplicates import near_duplicates
 from alertlake.llm.packing import piece_report
-from alertlake.llm.quality import judge, trusted_documents
+from alertlake.llm.text_quality import judge, trusted_documents
 from alertlake.llm.secrets import find_secrets, redact
 from alertlake.llm.tables import written
 from alertlake.sources.tables import read

@@ -40,9 +40,8 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def following(values: Column) -> Column:
-    """A hash of each value and the next one; none for the last."""
-    pairs = F.zip_with(values, F.slice(values, 2, F.size(values)), lambda a, b: F.xxhash64(a, b))
-    return F.slice(pairs, 1, F.greatest(F.size(values) - 1, F.lit(0)))
+    """A hash of each value and the next one; of the last, a hash of itself, equal to no other."""
+    return F.zip_with(values, F.slice(values, 2, F.size(values)), lambda a, b: F.xxhash64(a, b))
 
 
 def covered_words(places: Column) -> Column:
@@ -74,8 +73,8 @@ def with_statistics(rows: DataFrame, rules: QualityRules) -> DataFrame:
             .withColumn("pairs", following(F.col("words")))
             .withColumn("windows", following(F.col("pairs")))
             .withColumn("windows", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.col("windows")))
-            .withColumn("ordered", F.array_sort(F.transform("windows", lambda h, i: h.bitwiseAND(~low).bitwiseOR(i.cast("long")))))
-            .withColumn("places", F.array_sort(F.transform(repeated, lambda w: w.bitwiseAND(low).cast("int"))))
+            .withColumn("ordered", F.sort_array(F.transform("windows", lambda h, i: h.bitwiseAND(~low).bitwiseOR(i.cast("long")))))
+            .withColumn("places", F.sort_array(F.transform(repeated, lambda w: w.bitwiseAND(low).cast("int"))))
             .select(*rows.columns,
                     F.size("words").cast("long").alias("n_words"),
                     F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -87,10 +86,11 @@ def with_statistics(rows: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def ngram_buckets(text: Column, buckets: int) -> Column:
-    """The buckets of a text's tokens and of its pairs of neighbouring tokens."""
+    """The buckets of a text's tokens and of its pairs of neighbours (the last token has none)."""
     def of(tokens: Column) -> Column:
-        pairs = F.zip_with(tokens, F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))), lambda a, b: F.xxhash64(a, b))
-        return F.transform(F.concat(F.transform(tokens, lambda t: F.xxhash64(t)), pairs), lambda h: F.pmod(h, F.lit(buckets)).cast("int"))
+        bucket = lambda *gram: F.pmod(F.xxhash64(*gram), F.lit(buckets)).cast("int")
+        pairs = F.zip_with(tokens, F.slice(tokens, 2, F.size(tokens)), lambda a, b: bucket(a, b))
+        return F.concat(F.transform(tokens, lambda token: bucket(token)), pairs)
 
     return bound(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKENS), F.lit(0)), of)
 

@@ -20,7 +20,9 @@ from alertlake.sources.tables import read
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     judged = judge(docs, trusted_documents(spark, sf_dir))
-    return judged.where("quality.kept").select(*docs.columns)
+    # A plain filter would be pushed below the steps of the rules and repeat them many times over.
+    kept = F.when(F.col("quality.kept"), F.array(F.struct(*docs.columns)))
+    return judged.select(F.explode(kept).alias("doc")).select("doc.*")
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

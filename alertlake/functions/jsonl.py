@@ -12,8 +12,14 @@ _INTEGER_KINDS = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
 
 
 def parse(x: str) -> str:
-    """VARIANT of JSON text, NULL when the text is not valid JSON."""
-    return f"try_parse_json({x})"
+    """VARIANT of JSON text, NULL when the text is not exactly one JSON value.
+
+    The parser ignores what follows a value. Inside an array, such a rest
+    breaks the array or changes its length.
+    """
+    pair = f"try_parse_json(concat('[', {x}, ',0]'))"
+    whole = f"variant_get({pair}, '$[1]') IS NOT NULL AND variant_get({pair}, '$[2]') IS NULL"
+    return f"CASE WHEN {whole} THEN variant_get({pair}, '$[0]') END"
 
 
 def is_object(v: str) -> str:

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import logging
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -35,9 +34,6 @@ CLOSING_FENCE = r"(?m)```$"
 # The statement must begin with one of these words (any case).
 QUERY_START = r"(?is)^\s*(select|with)\b"
 
-# Driver threads that parse candidate texts at the same time.
-PARSE_THREADS = 8
-
 NOT_SELECT = "not_select"
 NO_FACT_TABLE = "no_fact_table"
 NOT_A_QUERY = "not_a_query"
@@ -59,27 +55,25 @@ def text_checks(requests: DataFrame, fact_table: str = FACT_TABLE_NAME) -> DataF
     return with_sql.withColumn("reason", reason)
 
 
-def _single_statement(text: str) -> str:
-    """The text without trailing semicolons: one statement may end with ';'."""
-    return re.sub(r"[;\s]+$", "", text)
+# What may follow the semicolon that ends a statement.
+AFTER_END = r"(?s)(\s|;|--[^\n]*(\n|$)|/\*.*?\*/)*"
 
 
 def is_one_query(spark: SparkSession, text: str) -> bool:
-    """True when Spark parses ``text`` as exactly one query (names are not resolved).
+    """True when Spark's parser reads ``text`` as exactly one query; nothing is resolved or run."""
+    parser = spark._jsparkSession.sessionState().sqlParser()
 
-    The text is parsed as a subquery, which admits only a query, and then on
-    its own; neither step runs anything, because a parse error stops before
-    execution and a query is lazy.
-    """
-    body = _single_statement(text)
-    for probe in (f"SELECT * FROM (\n{body}\n) AS vetted", body):
+    def parses(parse, sql: str) -> bool:
         try:
-            spark.sql(probe)
+            parse(sql)
+            return True
         except ParseException:
             return False
-        except AnalysisException:
-            continue
-    return True
+
+    if parses(parser.parseQuery, text):
+        return True
+    ends = [m.start() for m in re.finditer(";", text) if re.fullmatch(AFTER_END, text[m.start():])]
+    return parses(parser.parsePlan, text) and any(parses(parser.parseQuery, text[:end]) for end in ends)
 
 
 _VERDICTS = StructType([StructField("sql", StringType()), StructField("is_query", BooleanType())])
@@ -91,8 +85,7 @@ def sql_guard(spark: SparkSession, requests: DataFrame,
     checked = text_checks(requests, fact_table)
     candidates = [r[0] for r in checked.where(F.col("reason").isNull())
                   .select("sql").distinct().collect()]
-    with ThreadPoolExecutor(PARSE_THREADS) as pool:
-        flags = list(pool.map(lambda t: is_one_query(spark, t), candidates))
+    flags = [is_one_query(spark, text) for text in candidates]
     verdicts = spark.createDataFrame(list(zip(candidates, flags)), _VERDICTS)
     joined = checked.join(broadcast_if_small(verdicts), "sql", "left")
     reason = F.coalesce(F.col("reason"),
@@ -126,7 +119,7 @@ def run_vetted(spark: SparkSession, text: str, fact: DataFrame) -> DataFrame:
         raise ValueError("the text is not exactly one query")
     for alias in fact_aliases(text):
         fact.createOrReplaceTempView(f"`{alias}`")
-    return spark.sql(_single_statement(text))
+    return spark.sql(text)
 
 
 def runnable(spark: SparkSession, text: str, fact: DataFrame) -> bool:

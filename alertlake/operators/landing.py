@@ -112,7 +112,9 @@ def unseen(batch: DataFrame, target: DataFrame, small_batch: bool | None = None)
     if small_batch:
         seen = stored.join(F.broadcast(keys), "rid", "left_semi").distinct()
         return batch.join(F.broadcast(seen), "rid", "left_anti")
-    return batch.join(stored, "rid", "left_anti")
+    # NULL ids match nothing; kept out of the shuffle, they do not meet in one task.
+    nulls = batch.where(F.col("rid").isNull())
+    return batch.where(F.col("rid").isNotNull()).join(stored, "rid", "left_anti").unionByName(nulls)
 
 
 def first_source_rows(rows: DataFrame, target: DataFrame, order: list[str],

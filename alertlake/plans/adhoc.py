@@ -24,14 +24,17 @@ def question_intent(spark, tables_dir):
 
 
 def adhoc_sql(spark, tables_dir, request_id: int | None = None, root: str | None = None):
-    """Publishes the fact and runs one vetted request over it; returns the query's rows.
+    """Runs one vetted request over the stored fact and returns the query's rows.
+
+    The fact is built first only if none is stored yet; a stored one stays as it is.
 
     With ``request_id`` that request runs (ValueError if the guard refuses
     it). Otherwise the most recent allowed request whose SQL also resolves in
     Spark runs; replies written for another SQL dialect are passed over.
     """
-    tables.register_raw(spark, tables_dir, root)
-    tables.publish_fact(spark, root, checked=False)
+    if not spark.catalog.tableExists(tables.Layers().fq("analysis", tables.FACT)):
+        tables.register_raw(spark, tables_dir, root)
+        tables.publish_fact(spark, root, checked=False)
     fact = tables.stored_fact(spark)
     guarded = adhoc.sql_guard(spark, _requests(spark, tables_dir))
     if request_id is not None:

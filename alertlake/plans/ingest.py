@@ -8,6 +8,7 @@ plus the rows later merges append under the cluster's shared folder (see
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -63,17 +64,17 @@ def new_alerts_anti_join(spark, tables_dir):
     return landing.unseen(batch, _raw(spark, tables_dir)).select("file_path", "line_no", *FEED_FIELDS)
 
 
-def _merged(spark, tables_dir, rows: DataFrame, stamp=None, log_dir=None) -> DataFrame:
-    """Appends ``rows`` to the raw store as one merge and returns the stored table."""
+def _merged(spark, tables_dir, new_rows: Callable[[DataFrame], DataFrame], stamp=None, log_dir=None) -> DataFrame:
+    """Appends ``new_rows(stored table)`` to the raw store as one merge and returns the stored table."""
     store = store_for(spark, tables_dir, log_dir)
-    store.append(landing.stamped(rows, stamp))
+    store.append(landing.stamped(new_rows(store.read()), stamp))
     return store.read()
 
 
 def insert_only_merge(spark, tables_dir, stamp: dt.datetime | None = None, log_dir=None):
     """Merges the last landing file (read strictly) into the raw table."""
     batch = landing.strict_scan(landing.last_file(_lines(spark, tables_dir)))
-    return _merged(spark, tables_dir, landing.unseen(batch, _raw(spark, tables_dir)), stamp, log_dir)
+    return _merged(spark, tables_dir, lambda stored: landing.unseen(batch, stored), stamp, log_dir)
 
 
 def ingestion_stamp(spark, tables_dir, stamp: dt.datetime = MERGE_STAMP, log_dir=None):
@@ -83,14 +84,14 @@ def ingestion_stamp(spark, tables_dir, stamp: dt.datetime = MERGE_STAMP, log_dir
 
 def landing_backfill(spark, tables_dir, log_dir=None):
     """Every loadable landing file merged in file_path order; returns the resulting raw table."""
-    rows = landing.backfill_rows(_raw(spark, tables_dir), _lines(spark, tables_dir))
-    return _merged(spark, tables_dir, rows, None, log_dir)
+    lines = _lines(spark, tables_dir)
+    return _merged(spark, tables_dir, lambda stored: landing.backfill_rows(stored, lines), None, log_dir)
 
 
 def in_batch_dedup_merge(spark, tables_dir, log_dir=None):
     """Like :func:`landing_backfill`, but a new rid is inserted once (its first line)."""
-    rows = landing.backfill_rows(_raw(spark, tables_dir), _lines(spark, tables_dir), once=True)
-    return _merged(spark, tables_dir, rows, None, log_dir)
+    lines = _lines(spark, tables_dir)
+    return _merged(spark, tables_dir, lambda stored: landing.backfill_rows(stored, lines, once=True), None, log_dir)
 
 
 def ignored_revisions(spark, tables_dir):
@@ -112,10 +113,9 @@ def rejected_snapshots(spark, tables_dir):
 
 def snapshot_ingest(spark, tables_dir, log_dir=None):
     """Accepted snapshots merged in capture order; returns the resulting raw table."""
-    rows = landing.first_source_rows(feed.snapshot_rows(_snapshots(spark, tables_dir)),
-                                     _raw(spark, tables_dir), ["captured_at", "snapshot_id"],
-                                     small_batch=False)
-    return _merged(spark, tables_dir, rows, None, log_dir)
+    rows = feed.snapshot_rows(_snapshots(spark, tables_dir))
+    return _merged(spark, tables_dir, lambda stored: landing.first_source_rows(
+        rows, stored, ["captured_at", "snapshot_id"], small_batch=False), None, log_dir)
 
 
 def feed_to_landing(spark, tables_dir, root: str | None = None, tz: str = TZ):

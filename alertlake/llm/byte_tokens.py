@@ -27,12 +27,12 @@ IS_SPACE = np.isin(np.arange(256), list(SPACES))
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Distinct pieces a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 IDS = np.dtype("<u4")
 
 # Bytes tokenized at once; a longer text is one slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

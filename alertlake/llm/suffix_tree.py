@@ -42,12 +42,12 @@ def words(text: str) -> list[bytes]:
     return [*text.encode().lower().split(), END]
 
 
-def windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with the five before it, nearest first, and how many each text has.
+def windows(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of the texts' words with the five before it, nearest first, and how many each text has.
 
     The byte itself is in the lowest eight bits.
     """
-    rows = [b" ".join(words(text)) for text in texts]
+    rows = [b" ".join(text) for text in texts]
     sizes = np.fromiter(map(len, rows), np.int64, len(rows))
     data = np.frombuffer(END * DEPTH + (END * DEPTH).join(rows), np.uint8)
     out = data[DEPTH:].astype(np.int64)
@@ -61,7 +61,7 @@ def count_windows(documents: DataFrame) -> DataFrame:
     """(window, n) over all texts of ``documents`` (doc_id, text)."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches, SLICE_BYTES):
-            codes, distinct = pd.factorize(windows(texts)[0])
+            codes, distinct = pd.factorize(windows(list(map(words, texts)))[0])
             yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(np.bincount(codes))], ["window", "n"])
 
     return (documents.select("doc_id", "text").mapInArrow(run, "window long, n long")
@@ -81,22 +81,26 @@ class SuffixTree:
                       for (known, _), (keys, _) in zip(contexts, followers)]
 
     @staticmethod
-    def _count(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
-        known, counts = table
-        if not len(known):
-            return np.zeros(len(keys))
+    def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which ``keys`` are known, and where."""
         at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-        return np.where(known[at] == keys, counts[at], 0.0)
+        found = np.flatnonzero(known[at] == keys)
+        return found, at[found]
 
     def probabilities(self, window: np.ndarray) -> np.ndarray:
         """The probability of each window's byte in the longest context retained."""
-        byte, p = window & 0xFF, np.full(len(window), 1 / 256)
-        for depth, (contexts, followers) in enumerate(zip(self.contexts, self.followers)):
-            context = window >> (8 * (DEPTH + 1 - depth))
-            total = self._count(contexts, context)
-            kinds = self._count((contexts[0], self.kinds[depth]), context)
-            n = self._count(followers, (context << 8) | byte)
-            p = np.where(total > 0, (n + kinds * p) / np.maximum(total + kinds, 1), p)
+        p = np.full(len(window), 1 / 256)
+        rest = np.arange(len(window))  # a context is retained only with all its shorter forms
+        for depth, ((contexts, totals), (followers, counts)) in enumerate(zip(self.contexts, self.followers)):
+            if not len(contexts):
+                break
+            context = window[rest] >> (8 * (DEPTH + 1 - depth))
+            known, at = self._find(contexts, context)
+            rest, kinds = rest[known], self.kinds[depth][at]
+            n = np.zeros(len(rest))
+            seen, place = self._find(followers, (context[known] << 8) | (window[rest] & 0xFF))
+            n[seen] = counts[place]
+            p[rest] = (n + kinds * p[rest]) / (totals[at] + kinds)
         return p
 
     def scores(self, texts: list[str], common: dict[bytes, float], unseen: float) -> np.ndarray:
@@ -106,12 +110,12 @@ class SuffixTree:
         by itself. ``common`` has the latter for frequent words; others count
         as ``unseen``.
         """
-        window, _ = windows(texts)
+        rows = [words(text) for text in texts]
+        window, _ = windows(rows)
         codes, distinct = pd.factorize(window)
         order = np.argsort(distinct)
         logs = np.empty(len(distinct))
         logs[order] = np.log10(self.probabilities(distinct[order]))
-        rows = [words(text) for text in texts]
         tokens = [word for row in rows for word in row]
         sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) + 1  # a space closes each word
         counts = np.fromiter(map(len, rows), np.int64, len(rows))
@@ -136,7 +140,7 @@ def fit(counts: DataFrame) -> SuffixTree:
         every = every.union(other)
     summed = written(every.groupBy("depth", "context", "byte").agg(F.sum("n").alias("n")), "followers")
     large = summed.groupBy("depth", "context").agg(F.sum("n").alias("total")).where(F.col("total") >= size * LEAST_SHARE)
-    return grow(summed.join(large, ["depth", "context"]).toPandas())
+    return grow(summed.join(large, ["depth", "context"]).toArrow().to_pandas())
 
 
 def grow(found: pd.DataFrame) -> SuffixTree:

@@ -22,6 +22,12 @@ def base_city_name(x: str) -> str:
     return strip_edges(f"substring_index({x}, {quote(DISTRICT_SEPARATOR)}, 1)")
 
 
+def place_list(x: str) -> str:
+    """The distinct places of a comma-separated text, each with single spaces, trimmed and not empty."""
+    place = f"trim(regexp_replace(p, {quote(r'(?U)[\s\p{Z}]+')}, ' '))"
+    return f"array_distinct(filter(transform(split({x}, ','), p -> {place}), p -> p <> ''))"
+
+
 def _coordinate(x: str, pattern: str, what: str) -> str:
     m = f"{strip_edges(f'regexp_extract({x}, {quote(pattern)}, 1)')}"
     return (f"CASE WHEN {x} RLIKE {quote(pattern)} THEN coalesce(try_cast({m} AS DOUBLE), "

@@ -8,15 +8,13 @@ fields.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, functions as F
 
 from ..config import FEED_FIELDS, TZ
 from ..functions import col
 from ..functions.clock import landing_key
 from ..functions.jsonl import field_value, is_array, parse, record_ok
-from .landing import first_source_rows, stamped
+from .landing import first_source_rows
 
 
 def with_landing_key(snapshots: DataFrame, tz: str = TZ) -> DataFrame:
@@ -99,9 +97,6 @@ def snapshot_rows(snapshots: DataFrame) -> DataFrame:
         "snapshot_id", "captured_at", "pos", *FEED_FIELDS)
 
 
-def snapshot_ingest(target: DataFrame, snapshots: DataFrame,
-                    stamp: dt.datetime | None = None) -> DataFrame:
-    """Target rows plus the rows a snapshot-by-snapshot merge inserts, in capture order."""
-    new = first_source_rows(snapshot_rows(snapshots), target, ["captured_at", "snapshot_id"],
-                            small_batch=False)
-    return target.select(*FEED_FIELDS, "ingested_at").unionByName(stamped(new, stamp))
+def new_alerts(target: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The rows that a snapshot-by-snapshot merge inserts into ``target``, in capture order."""
+    return first_source_rows(snapshot_rows(snapshots), target, ["captured_at", "snapshot_id"], small_batch=False)

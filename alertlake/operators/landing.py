@@ -38,17 +38,24 @@ def decoded(lines: DataFrame, text: str = "line") -> DataFrame:
 
 
 def file_manifest(lines: DataFrame) -> DataFrame:
-    """One row per landing file: landed_at, lines, bad_lines and first_bad_line.
+    """One row per landing file: landed_at, lines, bad_lines, first_bad_line and reason.
 
-    Aggregated map-side, so only one row per file and task is shuffled.
+    ``reason`` tells why the file is rejected, by its first bad line:
+    ``not_object`` when that is not one JSON object, ``wrong_kind`` when a field
+    has the wrong kind. Aggregated map-side, so only one row per file and task
+    is shuffled.
     """
-    d = decoded(lines).withColumn("_bad", F.col("line").isNotNull() & ~F.col("valid"))
-    return d.groupBy("file_path").agg(
+    parsed = lines.withColumn("_v", col(parse("line")))
+    fault = F.when(~col(is_object("_v")), "not_object").when(~col(record_ok("_v")), "wrong_kind")
+    d = parsed.withColumn("_fault", F.when(F.col("line").isNotNull(), fault))
+    files = d.groupBy("file_path").agg(
         F.min("landed_at").alias("landed_at"),
         F.count("line").alias("lines"),
-        F.count_if("_bad").alias("bad_lines"),
-        F.min(F.when(F.col("_bad"), F.col("line_no"))).alias("first_bad_line"),
+        F.count("_fault").alias("bad_lines"),
+        F.min(F.when(F.col("_fault").isNotNull(), F.struct("line_no", "_fault"))).alias("_first"),
     )
+    return files.select("file_path", "landed_at", "lines", "bad_lines",
+                        F.col("_first.line_no").alias("first_bad_line"), F.col("_first._fault").alias("reason"))
 
 
 def failed_files(lines: DataFrame) -> DataFrame:
@@ -159,6 +166,15 @@ def backfill_rows(target: DataFrame, lines: DataFrame, once: bool = False) -> Da
                              else ["file_path"], small_batch=False)
 
 
+def ingest_manifest(target: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each landing file, loaded or rejected and why, and the rows a merge of all files takes from it."""
+    taken = backfill_rows(target, lines).groupBy("file_path").agg(F.count("*").alias("n"))
+    return file_manifest(lines).join(taken, "file_path", "left").select(
+        "file_path", "landed_at", "lines",
+        F.when(F.col("reason").isNull(), "loaded").otherwise("rejected").alias("status"), "reason",
+        F.coalesce("n", F.lit(0)).cast("long").alias("inserted"))
+
+
 def ignored_revisions(target: DataFrame, lines: DataFrame) -> DataFrame:
     """Loaded rows of later files whose values differ from the kept version of their rid.
 

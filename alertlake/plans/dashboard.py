@@ -12,14 +12,24 @@ from pyspark.sql import DataFrame, functions as F
 
 from ..functions import col
 from ..functions.text import base_city_name
-from ..operators import dashboard as d, geo
-from .modeling import FACT_ROWS_SQL, fact
+from ..operators import dashboard as d, exposure, geo
+from .modeling import FACT_ROWS_SQL, cities, fact
 
 
 def _filtered(spark, tables_dir, city=None, category=None, start=None, end=None) -> DataFrame:
     return d.filtered(fact(spark, tables_dir), city, category, start, end)
 
 
+def alarm_reach(spark, tables_dir):
+    """Each alarm as one event: how many places, cities and residents it reached."""
+    return exposure.alarm_reach(fact(spark, tables_dir))
+
+
+def city_exposure(spark, tables_dir):
+    """How heavily is each city hit?"""
+    return exposure.city_exposure(fact(spark, tables_dir), cities(spark, tables_dir))
+
+
 def search_city(spark, tables_dir, pattern: str = "kiryat"):
     return d.search_city(fact(spark, tables_dir), pattern)
 

@@ -44,6 +44,11 @@ def landing_failed_files(spark, tables_dir):
     return landing.failed_files(_lines(spark, tables_dir))
 
 
+def landing_manifest(spark, tables_dir):
+    """What the ingest did, or would do, with each landing file."""
+    return landing.ingest_manifest(_raw(spark, tables_dir), _lines(spark, tables_dir))
+
+
 def landing_strict_keys(spark, tables_dir):
     return landing.strict_keys(_lines(spark, tables_dir))
 
@@ -113,9 +118,8 @@ def rejected_snapshots(spark, tables_dir):
 
 def snapshot_ingest(spark, tables_dir, log_dir=None):
     """Accepted snapshots merged in capture order; returns the resulting raw table."""
-    rows = feed.snapshot_rows(_snapshots(spark, tables_dir))
-    return _merged(spark, tables_dir, lambda stored: landing.first_source_rows(
-        rows, stored, ["captured_at", "snapshot_id"], small_batch=False), None, log_dir)
+    snapshots = _snapshots(spark, tables_dir)
+    return _merged(spark, tables_dir, lambda stored: feed.new_alerts(stored, snapshots), None, log_dir)
 
 
 def feed_to_landing(spark, tables_dir, root: str | None = None, tz: str = TZ):

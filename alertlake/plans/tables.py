@@ -12,14 +12,17 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import ANALYSIS_LAYER, EXCLUDED_CATEGORIES, RAW_LAYER, STAGING_LAYER, TZ
-from ..operators import fact as fact_ops, quality, staging
+from ..operators import fact as fact_ops, feed, landing, quality, quarantine, staging
 from ..schemas import FCT_ALERTS
-from ..session import shared_root
-from ..sources import warehouse as wh
+from ..session import fresh_dir, shared_root, written
+from ..sources import landing_files, warehouse as wh
+from ..sources.raw_store import RawStore
+from ..sources.tables import read
 
 log = logging.getLogger(__name__)
 
 FACT = "fct_alerts"
+QUARANTINE = "quarantine"
 STG_ALARMS_VIEW = "stg_alarms__alarms"
 STG_CITIES_VIEW = "stg_cities__cities"
 
@@ -48,11 +51,18 @@ class PublishResult:
 
 
 def register_raw(spark: SparkSession, tables_dir: str, root: str | None = None,
-                 layers: Layers = Layers()) -> None:
-    """Registers raw_alerts and the cities seed of ``tables_dir`` in the raw layer."""
+                 layers: Layers = Layers(), log_dir: str | None = None) -> None:
+    """Registers raw_alerts and the cities seed of ``tables_dir`` in the raw layer.
+
+    With ``log_dir``, the folder that merges append to, raw_alerts also holds
+    the merged rows, so staging, checks and the fact see them.
+    """
     root = warehouse_root(spark, root)
     base = tables_dir.rstrip("/")
-    wh.register_parquet(spark, root, layers.raw, "raw_alerts", f"{base}/raw_alerts.parquet")
+    paths = [f"{base}/raw_alerts.parquet"]
+    if log_dir and RawStore(spark, None, log_dir).has_merges():
+        paths.append(log_dir)
+    wh.register_parquet(spark, root, layers.raw, "raw_alerts", *paths)
     wh.register_parquet(spark, root, layers.raw, "cities", f"{base}/cities.parquet")
 
 
@@ -117,9 +127,9 @@ def stored_fact(spark: SparkSession, layers: Layers = Layers()) -> DataFrame:
         *[f.name for f in FCT_ALERTS.fields])
 
 
-def staging_views(spark, tables_dir, root: str | None = None, layers: Layers = Layers()):
+def staging_views(spark, tables_dir, root: str | None = None, layers: Layers = Layers(), log_dir: str | None = None):
     """Publishes raw tables, staging views and the fact; one row per relation with its row count."""
-    register_raw(spark, tables_dir, root, layers)
+    register_raw(spark, tables_dir, root, layers, log_dir)
     publish_staging(spark, root, layers)
     publish_fact(spark, root, layers, checked=False)
     return wh.row_counts(spark, [
@@ -129,22 +139,59 @@ def staging_views(spark, tables_dir, root: str | None = None, layers: Layers = L
     ])
 
 
-def mart_full_refresh(spark, tables_dir, root: str | None = None, layers: Layers = Layers()):
+def mart_full_refresh(spark, tables_dir, root: str | None = None, layers: Layers = Layers(), log_dir: str | None = None):
     """Replaces the stored fact with a fresh build and returns it as read back."""
-    register_raw(spark, tables_dir, root, layers)
+    register_raw(spark, tables_dir, root, layers, log_dir)
     publish_fact(spark, root, layers, checked=False)
     return stored_fact(spark, layers)
 
 
 def fact_build(spark, tables_dir, root: str | None = None, layers: Layers = Layers(),
-               partition_by_date: bool = False):
-    """The gated rebuild: returns the built fact rows, published only if all checks pass."""
-    register_raw(spark, tables_dir, root, layers)
+               partition_by_date: bool = False, log_dir: str | None = None):
+    """The gated rebuild: returns the built fact rows, published only if all checks pass.
+
+    ``log_dir`` is the folder that merges append to; its rows enter the fact.
+    """
+    register_raw(spark, tables_dir, root, layers, log_dir)
     publish_staging(spark, root, layers)
     result = publish_fact(spark, root, layers, checked=True, partition_by_date=partition_by_date)
     return stored_fact(spark, layers) if result.published else build_fact(spark, layers)
 
 
+def feed_to_fact(spark, tables_dir, root: str | None = None, layers: Layers = Layers(),
+                 log_dir: str | None = None, work_dir: str | None = None):
+    """Captured feed responses all the way to the fact, whose rows are returned.
+
+    Valid responses are landed as NDJSON files under ``work_dir``/landing,
+    rejected ones reported with their reason under ``work_dir``/rejected, and new
+    alerts appended to ``log_dir`` (both fresh folders by default). The fact over
+    all stored and merged alerts is published only if all checks pass.
+    """
+    snapshots = read(spark, tables_dir, "feed_snapshots", parse_heavy=True)
+    work = work_dir or fresh_dir(spark, "feed-ingest")
+    landing_files.write_landing_files(feed.landing_records(snapshots), f"{work}/landing")
+    feed.rejected_snapshots(snapshots).write.parquet(f"{work}/rejected")
+    log_dir = log_dir or f"{work}/raw-appends"
+    store = RawStore(spark, f"{tables_dir.rstrip('/')}/raw_alerts.parquet", log_dir)
+    store.append(landing.stamped(feed.new_alerts(store.read(), snapshots)))
+    return fact_build(spark, tables_dir, root, layers, log_dir=log_dir)
+
+
+def quarantine_publish(spark, tables_dir, root: str | None = None, layers: Layers = Layers()):
+    """Sets failing source rows apart and publishes the fact of the rest; returns the failing rows.
+
+    They are stored as table ``quarantine`` of the analysis layer; the source
+    tables stay as they are.
+    """
+    root = warehouse_root(spark, root)
+    numbered = written(quarantine.numbered_alerts(read(spark, tables_dir, "raw_alerts", parse_heavy=True)), "numbered-alerts")
+    alerts = written(quarantine.marked_alerts(numbered), "marked-alerts")
+    cities = quarantine.marked_cities(read(spark, tables_dir, "cities"))
+    table = wh.publish_table(spark, root, layers.analysis, QUARANTINE, quarantine.failing_rows(alerts, cities))
+    publish_fact_from(spark, quarantine.sound(alerts), quarantine.sound(cities), root, layers)
+    return spark.table(table)
+
+
 def table_scan(spark, tables_dir, name: str = f"{RAW_LAYER}.raw_alerts", root: str | None = None):
     """A table by name; a missing table reads as empty with the fact's columns."""
     register_raw(spark, tables_dir, root)

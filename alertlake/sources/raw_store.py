@@ -36,6 +36,11 @@ class RawStore:
         except AnalysisException:
             return None
 
+    def has_merges(self) -> bool:
+        """Whether any merge has stored rows in the log."""
+        rows = self._log_rows()
+        return rows is not None and not rows.isEmpty()
+
     def read(self, exclude_merge: int | None = None) -> DataFrame:
         """Every stored row (the nine raw columns); ``exclude_merge`` leaves one merge out."""
         cols = [f.name for f in RAW_ALERTS.fields]

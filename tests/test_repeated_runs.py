@@ -9,7 +9,7 @@ import pytest
 
 from alertlake.functions import col
 from alertlake.functions.jsonl import is_array, is_object, parse
-from alertlake.functions.markup import element_text, joined_text
+from alertlake.functions.markup import card_text, element_text
 from alertlake.operators.adhoc import is_one_query
 from alertlake.plans import ingest
 from alertlake.streaming.landing import landing_file_stream
@@ -34,7 +34,8 @@ def test_second_backfill_adds_only_rows_without_id(spark, data_dir, tmp_path):
 def test_character_references_and_empty_paragraphs(spark):
     row = spark.createDataFrame([("a &ndash; b&#8217;s &amp;lt; &#x1F600; &nope; & c",)], "x string")
     assert row.select(col(element_text("x"))).first()[0] == "a – b’s &lt; \U0001F600 &nope; & c"
-    assert row.select(col(joined_text("array('a', '', 'b')"))).first()[0] == "a b"
+    assert row.select(col(card_text("'<p>a</p><p></p><p>b</p>'"))).first()[0] == "a b"
+    assert row.select(col(card_text("'<b>All</b> alerts<p>a</p><path d=\"M0\"/>'"))).first()[0] == "All alerts a"
 
 
 @pytest.mark.parametrize("text, fine", [

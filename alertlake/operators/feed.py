@@ -65,14 +65,14 @@ def latest_per_key(snapshots: DataFrame, tz: str = TZ) -> DataFrame:
     return keyed.join(winners, "snapshot_id", "left_semi")
 
 
-def landing_records(snapshots: DataFrame, tz: str = TZ) -> DataFrame:
-    """What a landing sink writes: (file_path, line_no, line), with one NULL line for an empty file."""
-    kept = latest_per_key(snapshots, tz)
-    return kept.select(
-        F.col("landing_key").alias("file_path"),
-        F.posexplode_outer("_elements").alias("line_no", "_e"),
-    ).select("file_path", F.col("line_no").cast("int").alias("line_no"),
-             F.to_json("_e").alias("line"))
+def landing_texts(snapshots: DataFrame, tz: str = TZ) -> DataFrame:
+    """The landing files of the snapshots: landing_key and value, one JSON line per element.
+
+    A response already holds all lines of its file, so they are never dealt out
+    and gathered again.
+    """
+    lines = F.transform("_elements", lambda element: F.to_json(element))
+    return latest_per_key(snapshots, tz).select("landing_key", F.array_join(lines, "\n").alias("value"))
 
 
 def rejected_snapshots(snapshots: DataFrame) -> DataFrame:

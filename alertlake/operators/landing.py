@@ -64,16 +64,16 @@ def failed_files(lines: DataFrame) -> DataFrame:
             .select("file_path", "lines", "bad_lines", "first_bad_line"))
 
 
-def loaded_rows(lines: DataFrame) -> DataFrame:
+def loaded_rows(rows: DataFrame) -> DataFrame:
     """Typed rows of every non-NULL line of the files that load, with file_path, line_no and landed_at.
 
-    The rejected-file list carries no hint: it is one row per rejected file,
-    and adaptive execution broadcasts it once its measured size is small,
-    without evaluating the lines an extra time to check.
+    ``rows`` are :func:`decoded` lines. They are read twice, so store them first
+    where decoding costs more than reading. The rejected-file list carries no
+    hint: it is one row per rejected file, and adaptive execution broadcasts it
+    once its measured size is small.
     """
-    rejected = failed_files(lines).select("file_path")
-    rows = decoded(lines).where(F.col("line").isNotNull())
-    return (rows.join(rejected, "file_path", "left_anti")
+    rejected = rows.where(~F.col("valid")).select("file_path").distinct()
+    return (rows.where(F.col("valid")).join(rejected, "file_path", "left_anti")
             .select("file_path", "line_no", "landed_at", *FEED_FIELDS))
 
 
@@ -160,28 +160,31 @@ def insert_only_merge(target: DataFrame, batch: DataFrame,
     return target.select(*RAW_COLUMNS).unionByName(stamped(unseen(batch, target), stamp))
 
 
-def backfill_rows(target: DataFrame, lines: DataFrame, once: bool = False) -> DataFrame:
-    """Loaded landing rows that a file-by-file merge in file_path order inserts."""
-    return first_source_rows(loaded_rows(lines), target, ["file_path", "line_no"] if once
+def backfill_rows(target: DataFrame, rows: DataFrame, once: bool = False) -> DataFrame:
+    """Of decoded lines, those that a file-by-file merge in file_path order inserts."""
+    return first_source_rows(loaded_rows(rows), target, ["file_path", "line_no"] if once
                              else ["file_path"], small_batch=False)
 
 
-def ingest_manifest(target: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each landing file, loaded or rejected and why, and the rows a merge of all files takes from it."""
-    taken = backfill_rows(target, lines).groupBy("file_path").agg(F.count("*").alias("n"))
+def ingest_manifest(target: DataFrame, lines: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each landing file, loaded or rejected and why, and the rows a merge of all files takes from it.
+
+    ``rows`` are the decoded ``lines``.
+    """
+    taken = backfill_rows(target, rows).groupBy("file_path").agg(F.count("*").alias("n"))
     return file_manifest(lines).join(taken, "file_path", "left").select(
         "file_path", "landed_at", "lines",
         F.when(F.col("reason").isNull(), "loaded").otherwise("rejected").alias("status"), "reason",
         F.coalesce("n", F.lit(0)).cast("long").alias("inserted"))
 
 
-def ignored_revisions(target: DataFrame, lines: DataFrame) -> DataFrame:
-    """Loaded rows of later files whose values differ from the kept version of their rid.
+def ignored_revisions(target: DataFrame, rows: DataFrame) -> DataFrame:
+    """Of decoded lines, the loaded rows of later files whose values differ from the kept version of their rid.
 
     The kept version is the stored row (the smallest, should a rid be stored
     twice), else the row of the earliest loaded file with the smallest line_no.
     """
-    loaded = loaded_rows(lines).where(F.col("rid").isNotNull())
+    loaded = loaded_rows(rows).where(F.col("rid").isNotNull())
     values = [F.col(c) for c in REVISED_COLUMNS]
     first = loaded.groupBy("rid").agg(F.min(F.struct(
         F.col("file_path"), F.col("line_no"), *values)).alias("_f"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..config import FEED_FIELDS, LANDING_RETENTION_DAYS, TZ
 from ..operators import feed, landing
-from ..session import fresh_dir
+from ..session import fresh_dir, written
 from ..sources import landing_files
 from ..sources.raw_store import RawStore
 from ..sources.tables import read
@@ -26,6 +26,12 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read(spark, tables_dir, "landing_lines", parse_heavy=True)
 
 
+def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landing lines with their typed fields, parsed once and stored."""
+    rows = landing.decoded(_lines(spark, tables_dir)).drop("line")
+    return written(rows, "decoded-lines")
+
+
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read(spark, tables_dir, "raw_alerts")
 
@@ -46,7 +52,7 @@ def landing_failed_files(spark, tables_dir):
 
 def landing_manifest(spark, tables_dir):
     """What the ingest did, or would do, with each landing file."""
-    return landing.ingest_manifest(_raw(spark, tables_dir), _lines(spark, tables_dir))
+    return landing.ingest_manifest(_raw(spark, tables_dir), _lines(spark, tables_dir), _decoded(spark, tables_dir))
 
 
 def landing_strict_keys(spark, tables_dir):
@@ -65,7 +71,7 @@ def landing_retention(spark, tables_dir, as_of=dt.datetime(2027, 3, 1, tzinfo=dt
 
 def new_alerts_anti_join(spark, tables_dir):
     """Rows of the loadable landing files whose rid is NULL or not yet stored."""
-    batch = landing.loaded_rows(_lines(spark, tables_dir)).drop("landed_at")
+    batch = landing.loaded_rows(_decoded(spark, tables_dir)).drop("landed_at")
     return landing.unseen(batch, _raw(spark, tables_dir)).select("file_path", "line_no", *FEED_FIELDS)
 
 
@@ -89,18 +95,18 @@ def ingestion_stamp(spark, tables_dir, stamp: dt.datetime = MERGE_STAMP, log_dir
 
 def landing_backfill(spark, tables_dir, log_dir=None):
     """Every loadable landing file merged in file_path order; returns the resulting raw table."""
-    lines = _lines(spark, tables_dir)
-    return _merged(spark, tables_dir, lambda stored: landing.backfill_rows(stored, lines), None, log_dir)
+    rows = _decoded(spark, tables_dir)
+    return _merged(spark, tables_dir, lambda stored: landing.backfill_rows(stored, rows), None, log_dir)
 
 
 def in_batch_dedup_merge(spark, tables_dir, log_dir=None):
     """Like :func:`landing_backfill`, but a new rid is inserted once (its first line)."""
-    lines = _lines(spark, tables_dir)
-    return _merged(spark, tables_dir, lambda stored: landing.backfill_rows(stored, lines, once=True), None, log_dir)
+    rows = _decoded(spark, tables_dir)
+    return _merged(spark, tables_dir, lambda stored: landing.backfill_rows(stored, rows, once=True), None, log_dir)
 
 
 def ignored_revisions(spark, tables_dir):
-    return landing.ignored_revisions(_raw(spark, tables_dir), _lines(spark, tables_dir))
+    return landing.ignored_revisions(_raw(spark, tables_dir), _decoded(spark, tables_dir))
 
 
 def feed_rows(spark, tables_dir):
@@ -125,14 +131,14 @@ def snapshot_ingest(spark, tables_dir, log_dir=None):
 def feed_to_landing(spark, tables_dir, root: str | None = None, tz: str = TZ):
     """Lands every valid snapshot as one NDJSON file and returns the landed lines read back."""
     target = root or fresh_dir(spark, "landing")
-    landing_files.write_landing_files(feed.landing_records(_snapshots(spark, tables_dir), tz), target)
+    landing_files.write_files(feed.landing_texts(_snapshots(spark, tables_dir), tz), target)
     return landing_files.read_landing_files(spark, target).where(F.col("line").isNotNull())
 
 
 def landing_sink(spark, tables_dir, root: str | None = None, tz: str = TZ):
     """Lands every valid snapshot and reports each written file with its record count."""
     target = root or fresh_dir(spark, "landing")
-    landing_files.write_landing_files(feed.landing_records(_snapshots(spark, tables_dir), tz), target)
+    landing_files.write_files(feed.landing_texts(_snapshots(spark, tables_dir), tz), target)
     return landing_files.landing_report(landing_files.read_landing_files(spark, target))
 
 

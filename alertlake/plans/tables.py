@@ -169,7 +169,7 @@ def feed_to_fact(spark, tables_dir, root: str | None = None, layers: Layers = La
     """
     snapshots = read(spark, tables_dir, "feed_snapshots", parse_heavy=True)
     work = work_dir or fresh_dir(spark, "feed-ingest")
-    landing_files.write_landing_files(feed.landing_records(snapshots), f"{work}/landing")
+    landing_files.write_files(feed.landing_texts(snapshots), f"{work}/landing")
     feed.rejected_snapshots(snapshots).write.parquet(f"{work}/rejected")
     log_dir = log_dir or f"{work}/raw-appends"
     store = RawStore(spark, f"{tables_dir.rstrip('/')}/raw_alerts.parquet", log_dir)

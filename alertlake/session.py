@@ -54,12 +54,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` spread over at least ``min_partitions`` tasks (the default parallelism).
+    """``df`` spread over ``min_partitions`` tasks (the default parallelism) if it has at most half as many.
 
     A scan of a few large row groups yields few partitions, which would leave
     per-row parsing to a handful of tasks. Such input is redistributed round
-    robin, one shuffle of the rows; input that already splits into enough
-    partitions, as large tables do, is returned as is.
+    robin, one shuffle of the rows; input that already splits well, as large
+    tables do, is returned as is.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return df.repartition(target) if 2 * df.rdd.getNumPartitions() <= target else df

@@ -38,12 +38,11 @@ def test_landing_keys_use_the_local_minute(spark):
     assert keys[3] == keys[4] == "alerts/2026/12/01/2200.json"
 
 
-def test_landing_records_keep_the_later_capture_per_key(spark):
-    recs = feed.landing_records(_snapshots(spark)).collect()
-    by_path = {}
-    for r in recs:
-        by_path.setdefault(r.file_path, []).append(r.line)
-    assert by_path["alerts/2026/12/01/2200.json"] == [None]
+def test_landing_files_keep_the_later_capture_per_key(spark):
+    texts = feed.landing_texts(_snapshots(spark)).collect()
+    by_path = {r.landing_key: r.value.split("\n") for r in texts}
+    assert len(by_path) == len(texts)
+    assert by_path["alerts/2026/12/01/2200.json"] == [""]
     assert len(by_path["alerts/2026/12/01/1000.json"]) == 2
     assert json.loads(by_path["alerts/2026/12/01/1000.json"][0])["matrix_id"] is None
     assert "alerts/2026/12/02/0400.json" not in by_path

@@ -67,7 +67,7 @@ def test_unknown_keys_are_listed(lines):
 
 
 def test_merge_inserts_unseen_and_null_rids_only(spark, lines, target):
-    batch = L.loaded_rows(lines)
+    batch = L.loaded_rows(L.decoded(lines))
     merged = L.insert_only_merge(target, batch, T0)
     rids = sorted((r.rid for r in merged.collect()), key=lambda x: (x is None, x))
     # rid 5 twice (two files in one batch), 6 twice (same file), NULL twice.
@@ -76,18 +76,18 @@ def test_merge_inserts_unseen_and_null_rids_only(spark, lines, target):
 
 def test_file_by_file_rule(spark, lines, target):
     got = sorted(((r.file_path[-12:], r.line_no, r.rid, r.category_desc)
-                  for r in L.backfill_rows(target, lines).collect()), key=repr)
+                  for r in L.backfill_rows(target, L.decoded(lines)).collect()), key=repr)
     assert got == sorted([("01/0000.json", 1, 5, "Rocket fire"), ("02/0600.json", 0, 10, "Rocket fire"),
                    ("02/0600.json", 1, None, "Rocket fire"), ("01/0600.json", 1, 6, "Rocket fire"),
                    ("01/0600.json", 2, 6, "Rocket fire"), ("01/0600.json", 3, None, "Rocket fire")],
                          key=repr)
-    once = L.backfill_rows(target, lines, once=True).where(F.col("rid") == 6).count()
+    once = L.backfill_rows(target, L.decoded(lines), once=True).where(F.col("rid") == 6).count()
     assert once == 1
 
 
 def test_replaying_a_merge_changes_nothing_for_known_rids(spark, lines, target):
-    first = L.insert_only_merge(target, L.loaded_rows(lines), T0).cache()
-    again = L.insert_only_merge(first, L.loaded_rows(lines).where(F.col("rid").isNotNull()), T0)
+    first = L.insert_only_merge(target, L.loaded_rows(L.decoded(lines)), T0).cache()
+    again = L.insert_only_merge(first, L.loaded_rows(L.decoded(lines)).where(F.col("rid").isNotNull()), T0)
     assert again.count() == first.count()
 
 
@@ -116,7 +116,7 @@ def test_stream_with_restarts_equals_file_by_file_merge(spark, lines, target, tm
     target.write.parquet(target_path)
     paths = list(FILES)
     handler, store = _ingest(spark, lines, tmp_path, target_path, [paths[:2], paths[2:4], paths[4:]])
-    expected = L.backfill_rows(spark.read.parquet(target_path), lines).select(
+    expected = L.backfill_rows(spark.read.parquet(target_path), L.decoded(lines)).select(
         "file_path", "line_no", "rid")
     got = st.inserted_report(spark, handler).select("file_path", "line_no", "rid")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
@@ -133,7 +133,7 @@ def test_replayed_micro_batch_writes_its_rows_once(spark, lines, target, tmp_pat
     handler = st.LandingIngest(store, str(tmp_path / "reports"), 7)
     handler(lines, 0)
     handler(lines, 0)
-    assert store.read().count() == 1 + L.backfill_rows(target, lines).count()
+    assert store.read().count() == 1 + L.backfill_rows(target, L.decoded(lines)).count()
 
 
 def test_backfill_equals_file_by_file_replay(spark, data_dir):
@@ -141,7 +141,7 @@ def test_backfill_equals_file_by_file_replay(spark, data_dir):
     from alertlake.sources.tables import read
     tables_dir = str(data_dir / "sf0.001")
     lines, raw = read(spark, tables_dir, "landing_lines"), read(spark, tables_dir, "raw_alerts")
-    loaded = L.loaded_rows(lines).select("file_path", "line_no", "rid").toPandas()
+    loaded = L.loaded_rows(L.decoded(lines)).select("file_path", "line_no", "rid").toPandas()
     seen = {r for r in raw.select("rid").toPandas()["rid"].dropna().astype(int)}
     expected = []
     for path, rows in sorted(loaded.groupby("file_path"), key=lambda kv: kv[0]):
@@ -154,5 +154,5 @@ def test_backfill_equals_file_by_file_replay(spark, data_dir):
                 batch_new.add(int(rid))
         seen |= batch_new
     got = [(r.file_path, r.line_no, r.rid) for r in
-           L.backfill_rows(raw, lines).select("file_path", "line_no", "rid").collect()]
+           L.backfill_rows(raw, L.decoded(lines)).select("file_path", "line_no", "rid").collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)

@@ -54,6 +54,19 @@ def _raw(spark, rids):
          for r in rids], RAW_ALERTS)
 
 
+def test_partitioned_fact_is_replaced_in_place(spark, tmp_path):
+    cities = spark.createDataFrame([("Alder", 100, "(31.5, 34.75)", 1, T, T)], CITIES)
+    layers = tables.Layers("p_raw", "p_staging", "p_analysis")
+    root = str(tmp_path / "warehouse")
+    for rids in ([1, 2], [3], [4, 5]):
+        partitioned = rids != [4, 5]
+        tables.publish_fact_from(spark, _raw(spark, rids), cities, root, layers, partition_by_date=partitioned)
+        stored = tables.stored_fact(spark, layers)
+        assert sorted(r.alarm_id for r in stored.collect()) == rids
+        assert dict(stored.dtypes)["alert_date"] == "date"
+        assert ("PartitionFilters: [isnotnull(alert_date" in plan_of(stored.where("alert_date = '2026-05-01'"))) == partitioned
+
+
 def test_failed_gate_keeps_the_previous_fact(spark, tmp_path):
     cities = spark.createDataFrame([("Alder", 100, "(31.5, 34.75)", 1, T, T)], CITIES)
     layers = tables.Layers("t_raw", "t_staging", "t_analysis")

@@ -58,10 +58,12 @@ def file_manifest(lines: DataFrame) -> DataFrame:
                         F.col("_first.line_no").alias("first_bad_line"), F.col("_first._fault").alias("reason"))
 
 
-def failed_files(lines: DataFrame) -> DataFrame:
-    """Rejected files with their line count, bad line count and first bad line."""
-    return (file_manifest(lines).where(F.col("bad_lines") > 0)
-            .select("file_path", "lines", "bad_lines", "first_bad_line"))
+def failed_files(rows: DataFrame) -> DataFrame:
+    """Of decoded lines, the rejected files with their line count, bad line count and first bad line."""
+    bad = ~F.col("valid")
+    return rows.groupBy("file_path").agg(
+        F.count("valid").alias("lines"), F.count_if(bad).alias("bad_lines"),
+        F.min(F.when(bad, F.col("line_no"))).alias("first_bad_line")).where("bad_lines > 0")
 
 
 def loaded_rows(rows: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def store_for(spark: SparkSession, tables_dir: str, log_dir: str | None = None)
 
 
 def landing_failed_files(spark, tables_dir):
-    return landing.failed_files(_lines(spark, tables_dir))
+    return landing.failed_files(landing.decoded(_lines(spark, tables_dir)))
 
 
 def landing_manifest(spark, tables_dir):

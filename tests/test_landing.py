@@ -49,7 +49,7 @@ def target(spark):
 
 def test_rejected_files(lines):
     got = {r.file_path: (r.lines, r.bad_lines, r.first_bad_line)
-           for r in L.failed_files(lines).collect()}
+           for r in L.failed_files(L.decoded(lines)).collect()}
     assert got == {"alerts/2026/11/01/1200.json": (2, 1, 1), "alerts/2026/11/02/0000.json": (1, 1, 0)}
 
 

@@ -1,23 +1,14 @@
-"""Helpers shared by the text operators: written intermediate tables and text batches."""
+"""Helpers shared by the text operators: stored intermediate tables and text batches."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from ..session import fresh_dir
+from ..session import written
 
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` stored as Parquet in the cluster's shared folder and read back.
-
-    This cuts the lineage: a lost executor costs later steps only the reading.
-    """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["text_slices", "written"]
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int,

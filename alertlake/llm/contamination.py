@@ -1,9 +1,9 @@
 """Benchmark decontamination: benchmark passages in documents, edits included.
 
-Benchmark texts are cut into windows. If a document holds a window with few
-edits, the two share many character q-grams, all on neighbouring diagonals.
-So shared q-grams are counted in overlapping bands of diagonals; where enough
-of them meet, a banded alignment decides.
+A passage may begin anywhere in a benchmark text. If a document holds one with
+few edits, the two share many character q-grams, all on neighbouring diagonals
+and within the passage's length. Where enough of them meet, alignments to both
+sides of each shared stretch decide.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ SLICE_CHARS = 1_000_000
 
 @dataclass(frozen=True)
 class Matching:
-    """Length of the windows, the share of a window that may be edited, and
-    the benchmark characters that are sent to every task at a time."""
+    """Length of the passages looked for (of a shorter text, the whole), the
+    share of one that may be edited, and the benchmark characters that are
+    sent to every task at a time."""
 
     window: int = 90
     edits: float = 0.1
@@ -74,78 +75,136 @@ def grams(chars: np.ndarray) -> np.ndarray:
 
 
 class Benchmark:
-    """Windows of benchmark items, and an index of their q-grams."""
+    """Benchmark items one after another, and an index of their q-grams."""
 
     def __init__(self, items: list[tuple[int, str]], matching: Matching):
-        self.items, self.windows = [], []
-        for item, text in items:
-            chars = np.trim_zeros(normalized([text])[0])
-            for start in sorted({*range(0, max(1, len(chars) - matching.window + 1), matching.window),
-                                 max(0, len(chars) - matching.window)}):
-                if len(window := chars[start:start + matching.window]) >= Q:
-                    self.items.append(item)
-                    self.windows.append(window)
-        self.sizes = np.array([len(w) for w in self.windows], np.int64)
+        known = [(item, np.trim_zeros(normalized([text])[0])) for item, text in items]
+        known = [(item, chars) for item, chars in known if len(chars) >= Q]
+        self.items, self.window = [item for item, _ in known], matching.window
+        self.chars = np.concatenate([np.zeros(0, np.uint32), *[chars for _, chars in known]]).astype(np.int32)
+        lengths = np.array([len(chars) for _, chars in known], np.int64)
+        self.bounds = np.append(0, np.cumsum(lengths))
+        self.sizes = np.minimum(lengths, matching.window)
         self.budgets = (self.sizes * matching.edits).astype(np.int64)
-        # One edit spoils at most Q of the q-grams of a window.
+        # One edit spoils at most Q of the q-grams of a passage.
         self.least = np.maximum(1, self.sizes - Q + 1 - Q * self.budgets)
         self.slack = int(self.budgets.max(initial=0))
         self.step = 2 * self.slack + 8
 
+    def item_at(self, place: np.ndarray) -> np.ndarray:
+        """The number of the item that holds each place."""
+        return np.searchsorted(self.bounds, place, "right") - 1
+
     @cached_property
-    def index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Filter bits, the sorted q-grams, and the window and place of each."""
-        hashes = [grams(w) for w in self.windows]
-        all_hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])
-        window = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
-        place = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(h)) for h in hashes]]).astype(np.int64)
-        order = np.argsort(all_hashes, kind="stable")
+    def index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Filter bits, the sorted q-grams, and the place of each."""
+        hashes = grams(self.chars)
+        place = np.arange(len(hashes))
+        place = place[place + Q <= self.bounds[self.item_at(place) + 1]]
+        place = place[np.argsort(hashes[place], kind="stable")]
         bits = np.zeros(1 << FILTER_BITS, bool)
-        bits[all_hashes >> np.uint64(64 - FILTER_BITS)] = True
-        return bits, all_hashes[order], window[order], place[order]
+        bits[hashes[place] >> np.uint64(64 - FILTER_BITS)] = True
+        return bits, hashes[place], place
 
     def regions(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Windows and bands of diagonals with enough shared q-grams.
+        """Where stretches begin that items and ``chars`` share, in both, if enough q-grams meet around them.
 
-        Band ``b`` starts at diagonal ``b * step`` and overlaps the next one
-        by the largest edit budget, so each alignment lies within one band.
+        Those of a passage lie in one band of diagonals: band ``b`` starts at
+        diagonal ``b * step`` and overlaps the next one by the largest edit
+        budget. A stretch longer than a passage is listed again after each
+        passage's length.
         """
-        bits, known, window_of, place_of = self.index
+        bits, known, place_of = self.index
         hashes = grams(chars)
         at = np.flatnonzero(bits[hashes >> np.uint64(64 - FILTER_BITS)])
         first = np.searchsorted(known, hashes[at], "left")
         count = np.searchsorted(known, hashes[at], "right") - first
-        entry = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-        diagonal = np.repeat(at, count) - place_of[entry] + self.step * 1024
-        band, window = diagonal // self.step, window_of[entry]
-        also = diagonal % self.step <= self.slack
-        keys = np.concatenate((window << 40 | band, window[also] << 40 | (band[also] - 1)))
-        keys, shared = np.unique(keys, return_counts=True)
-        window, band = keys >> 40, (keys & ((1 << 40) - 1)) - 1024
-        enough = shared >= self.least[window]
-        return window[enough], band[enough]
-
-    def distances(self, chars: np.ndarray, window: np.ndarray, band: np.ndarray) -> np.ndarray:
-        """The fewest edits that turn each window into a stretch of ``chars`` within its band."""
-        if not len(window):
-            return np.zeros(0, np.int64)
-        width, rows = self.step + 2 * self.slack + 1, int(self.sizes[window].max())
-        patterns = np.full((len(window), rows), -1, np.int64)
-        for i, w in enumerate(window.tolist()):
-            patterns[i, :self.sizes[w]] = self.windows[w]
-        starts = band * self.step - self.slack
-        reach = starts[:, None] + np.arange(rows + width)
-        text = np.where((reach >= 0) & (reach < len(chars)), chars[np.clip(reach, 0, len(chars) - 1)].astype(np.int64), -2)
-        across = np.arange(width)
-        cost = np.zeros((len(window), width), np.int64)
-        best = np.full(len(window), rows, np.int64)
-        for row in range(rows):
-            changed = cost + (patterns[:, row, None] != text[:, row:row + width])
+        place = place_of[np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        at = np.repeat(at, count)
+        diagonal = at - place + len(self.chars)
+        also = np.flatnonzero(diagonal % self.step <= self.slack)
+        hit = np.concatenate((np.arange(len(at)), also))
+        band = diagonal[hit] // self.step
+        band[len(at):] -= 1
+        keys = (band + 1) << 32 | place[hit]
+        order = np.argsort(keys)
+        hit, keys = hit[order], keys[order]
+        item = self.item_at(place[hit])
+        last = np.arange(len(hit)) + self.least[item] - 1
+        begins = np.flatnonzero(last < len(hit))
+        ends = last[begins]
+        enough = (keys[ends] - keys[begins] <= self.sizes[item[begins]] - Q) & (item[ends] == item[begins])
+        change = np.bincount(begins[enough], minlength=len(hit) + 1) - np.bincount(ends[enough] + 1, minlength=len(hit) + 1)
+        hit = np.unique(hit[np.cumsum(change)[:-1] > 0])
+        hit = hit[np.lexsort((place[hit], diagonal[hit]))]
+        place, at = place[hit], at[hit]
+        fresh = np.ones(len(hit), bool)
+        fresh[1:] = (np.diff(place) != 1) | (np.diff(at) != 1)
+        run = np.flatnonzero(fresh)
+        along = np.arange(len(hit)) - np.repeat(run, np.diff(np.append(run, len(hit))))
+        chosen = along % self.window == 0
+        return place[chosen], at[chosen]
+
+    def _reach(self, chars: np.ndarray, place: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray,
+               way: int) -> np.ndarray:
+        """How many characters of the item from ``place`` on are found from ``at`` on with 0, 1, ... edits.
+
+        ``way`` is 1 for what follows and -1 for what comes before. Only
+        ``chars`` from ``low`` to ``high`` count.
+        """
+        item, across = self.item_at(place), np.arange(-self.slack, self.slack + 1, dtype=np.int16)
+        begin = min(way, 0)
+
+        def along(source: np.ndarray, start: np.ndarray, steps: np.ndarray, low: np.ndarray, high: np.ndarray, none: int) -> np.ndarray:
+            places = (start + begin)[:, None] + way * steps
+            return np.where((places >= low[:, None]) & (places < high[:, None]), source[np.clip(places, 0, len(source) - 1)], none)
+
+        pattern = along(self.chars, place, np.arange(self.window), self.bounds[item], self.bounds[item + 1], -1)
+        text = along(chars, at, np.arange(-self.slack, self.window + self.slack), low, high, -2)
+        reach = np.zeros((len(place), self.slack + 1), np.int64)
+        cost = np.tile(np.where(across >= 0, across, 1000).astype(np.int16), (len(place), 1))
+        going = np.arange(len(place))
+        for row in range(self.window):
+            changed = cost + (pattern[:, row, None] != text[:, row:row + len(across)])
             changed[:, :-1] = np.minimum(changed[:, :-1], cost[:, 1:] + 1)
             cost = np.minimum.accumulate(changed - across, axis=1) + across
-            ended = self.sizes[window] == row + 1
-            best[ended] = cost[ended].min(axis=1)
-        return best
+            fewest = np.where(pattern[:, row] >= 0, cost.min(axis=1), self.slack + 1)
+            alive = fewest <= self.slack
+            if not alive.all():
+                going, pattern, text, cost, fewest = going[alive], pattern[alive], text[alive], cost[alive], fewest[alive]
+            reach[going, fewest] = row + 1
+        return np.maximum.accumulate(reach, axis=1)
+
+    def passages(self, chars: np.ndarray, place: np.ndarray, at: np.ndarray, low: np.ndarray,
+                 high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The fewest edits in a passage around each shared place, and where its item's part begins and ends.
+
+        Without a passage the edits are more than any budget.
+        """
+        before, after = (self._reach(chars, place, at, low, high, way) for way in (-1, 1))
+        sizes = self.sizes[self.item_at(place)]
+        edits, begin, end = np.full(len(place), self.slack + 1), place.copy(), place.copy()
+        for total in range(self.slack + 1):
+            for left in range(total + 1):
+                length = before[:, left] + after[:, total - left]
+                better = (length >= sizes) & ((edits > total) | (edits == total) & (length > end - begin))
+                edits[better] = total
+                begin[better] = (place - before[:, left])[better]
+                end[better] = (place + after[:, total - left])[better]
+        return edits, begin, end
+
+    def distances(self, chars: np.ndarray, place: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The fewest edits in a passage around each shared place of a single text."""
+        return self.passages(chars, place, at, np.zeros_like(at), np.full_like(at, len(chars)))[0]
+
+
+def covered(stretches: list[tuple[int, int]]) -> int:
+    """How many places lie in one of the stretches or more."""
+    total = reached = 0
+    for begin, end in sorted(stretches):
+        total += max(0, end - max(begin, reached))
+        reached = max(reached, end)
+    return total
 
 
 def blocks(benchmark: DataFrame, matching: Matching) -> Iterator[Benchmark]:
@@ -165,8 +224,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, matching: Matc
     """Where ``documents`` (doc_id, text) hold passages of ``benchmark`` (item_id, text).
 
     Returns a row per document row and item: doc_id, item_id, windows (how many
-    of the item's windows were found), edits (the fewest in one of them) and
-    start (about where the first begins, in code points). Case and marks make
+    times a passage's length was found of the item), edits (the fewest in one
+    passage) and start (about where the first begins, in code points). Every
+    passage of the item with the length of a window counts. Case and marks make
     no difference. Texts with fewer than eight letters, digits and gaps match
     nothing, nor do NULL ones; repeated rows and NULL ids are kept. A large
     benchmark is taken in blocks, with one pass over the documents for each.
@@ -181,21 +241,20 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, matching: Matc
             known = shared.value
             for batch, texts in text_slices(batches, SLICE_CHARS):
                 chars, places, bounds = normalized(texts)
-                window, band = known.regions(chars)
-                edits = known.distances(chars, window, band)
-                fine = edits <= known.budgets[window]
-                window, edits = window[fine], edits[fine]
-                # The middle of the region lies in the document that holds the passage.
-                middle = band[fine] * known.step + (known.step + known.sizes[window]) // 2
-                row = np.searchsorted(bounds, np.clip(middle, 0, len(chars) - 1), "right") - 1
-                starts = np.maximum(band[fine] * known.step, bounds[row])
+                place, at = known.regions(chars)
+                row = np.searchsorted(bounds, at, "right") - 1
+                edits, begin, end = known.passages(chars, place, at, bounds[row], bounds[row + 1])
+                item = known.item_at(place)
+                starts = np.maximum(at - place + begin, bounds[row])
+                fine = edits <= known.budgets[item]
                 found: dict[tuple[int, int], list] = {}
-                for r, w, e, s in zip(row.tolist(), window.tolist(), edits.tolist(), starts.tolist()):
-                    hit = found.setdefault((r, known.items[w]), [set(), e, s])
-                    hit[0].add(w)
-                    hit[1:] = min(hit[1], e), min(hit[2], s)
+                for r, i, e, s, *stretch in zip(*(c[fine].tolist() for c in (row, item, edits, starts, begin, end))):
+                    hit = found.setdefault((r, known.items[i]), [[], int(known.sizes[i]), e, s])
+                    hit[0].append(stretch)
+                    hit[2:] = min(hit[2], e), min(hit[3], s)
                 ids = batch.column(0).to_pylist()
-                out = [(ids[r], item, len(ws), e, int(places[s] - places[bounds[r]])) for (r, item), (ws, e, s) in found.items()]
+                out = [(ids[r], item_id, covered(stretches) // size, e, int(places[s] - places[bounds[r]]))
+                       for (r, item_id), (stretches, size, e, s) in found.items()]
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)],
                                                      ["doc_id", "item_id", "windows", "edits", "start"])

@@ -214,6 +214,18 @@ def test_benchmark_passages_are_found_with_edits(spark):
     assert contamination.benchmark_matches(docs, bench.limit(0)).count() == 0
 
 
+def test_passages_are_found_wherever_they_begin(spark):
+    item = contamination.normalized([made_up_text(600, 60)])[0][:-1]
+    item = "".join(chr(c or 32) for c in item.tolist())
+    starts = [s for s in range(0, len(item) - 92, 7) if " " not in (item[s], item[s + 91])]
+    rows = [(s, f"{made_up_text(s, 30)} # {item[s:s + 92]} # {made_up_text(s + 1, 30)}") for s in starts]
+    rows += [(-1, f"{made_up_text(7, 30)} # {item[40:100]}"), (-2, f"{item[100:160]} # {made_up_text(8, 30)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = contamination.benchmark_matches(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert len(starts) > 20 and {r.doc_id for r in found} == set(starts)
+    assert all((r.windows, r.edits) == (1, 0) for r in found)
+
+
 def test_alignment_distance_is_exact():
     rng = random.Random(2)
     item = made_up_text(77, 12)[:80]

@@ -28,11 +28,20 @@ class Rule:
 
 KEY_WORDS = "(?i:password|passwd|secret|token|api_?key)"
 
+# A key runs to its END line. Without one, it is the lines of base64 that follow, the last of which may be short.
+# Line ends may be written out, as in JSON. Possessive repeats keep long keys from filling the stack.
+LINE_END = r"(?:[\x20\t\r\n]|\\[nr])"
+PRIVATE_KEY = (
+    "-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    "[^-]*+(?:-{1,4}+[^-]++)*+-----END [A-Z ]*PRIVATE KEY-----|"
+    f"(?:{LINE_END}*+(?:Proc-Type|DEK-Info):[^\\r\\n\\\\]*+)*+"
+    f"(?:(?:{LINE_END}*+[A-Za-z0-9+/=]{{16,}}+)++(?:{LINE_END}++[A-Za-z0-9+/=]{{1,15}}+(?![^\\r\\n\\\\\"']))?+)?+)")
+
 RULES = (
     Rule("assign", f"({KEY_WORDS})" + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", "AKIA[A-Z0-9]+", least=20),
     Rule("hex", "[0-9a-f]{24,}"),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     Rule("repository", "gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", "xox[abprs]-[A-Za-z0-9-]{10,}"),

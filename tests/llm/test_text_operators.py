@@ -256,6 +256,27 @@ def test_secrets_equal_a_full_search(spark):
         assert all((row.text or "")[a:b] not in row.clean for a, _, _, b in want)
 
 
+def test_the_whole_private_key_is_redacted(spark):
+    # Keys made up for the test: random letters between the marks of a key.
+    rng = random.Random(4)
+    lines = ["".join(rng.choices("ABCDEFGHabcdefgh0123456789+/", k=64)) for _ in range(3000)] + ["Zz9+/w=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    head = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n"
+    texts = {"\n".join(["see", begin, *lines, end, "after - all"]): "see\n[private_key]\nafter - all",
+             "\n".join(["see", begin, *lines, "after all"]): "see\n[private_key]\nafter all",
+             "\n".join(["see", begin, head, *lines[-9:], end]): "see\n[private_key]",
+             "\n".join(["see", begin, head, *lines[-9:]]): "see\n[private_key]",
+             '{"key": "' + "\\n".join([begin, *lines[-9:], end]) + '\\n"}': '{"key": "[private_key]\\n"}',
+             '{"key": "' + "\\n".join([begin, *lines[-9:]]) + '"}': '{"key": "[private_key]"}',
+             f"{begin} {' '.join(lines[-9:])} {end} {begin}\n{lines[0]}\n\nword - word": "[private_key] [private_key]\n\nword - word",
+             f"{begin}\nis how a key starts" + " - so" * 50_000: "[private_key]\nis how a key starts" + " - so" * 50_000}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secrets.find_secrets(docs)
+    clean = {r.doc_id: r.clean for r in found.select("doc_id", secrets.redact(F.col("text"), F.col("spans")).alias("clean")).collect()}
+    for i, want in enumerate(texts.values()):
+        assert clean[i] == want, (i, clean[i][:200])
+
+
 def test_trigram_queries():
     assert trigram_query("abcd|xyz") == [frozenset({"abc", "bcd"}), frozenset({"xyz"})]
     assert trigram_query("colou?r[0-9]+") == [frozenset({"col", "olo", "lor"}), frozenset({"col", "olo", "lou", "our"})]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.tables import read
 from .tables import text_slices, written
-from .terms import count_terms, sum_over_terms
+from .terms import count_terms, score_terms
 
 DEPTH = 5
 SLICE_BYTES = 4_000_000
@@ -34,8 +34,6 @@ LEAST_GAIN = 10.0
 
 END = b"\n"
 
-LOG2 = np.log10(2)
-
 
 def words(text: str) -> list[bytes]:
     """Words with A to Z in lower case, and the end of the text."""
@@ -103,27 +101,16 @@ class SuffixTree:
             p[rest] = (n + kinds * p[rest]) / (totals[at] + kinds)
         return p
 
-    def scores(self, texts: list[str], common: dict[bytes, float], unseen: float) -> np.ndarray:
-        """The log10 probability of each text.
-
-        A word gets the mean of two probabilities: as the tree spells it, and
-        by itself. ``common`` has the latter for frequent words; others count
-        as ``unseen``.
-        """
-        rows = [words(text) for text in texts]
+    def spelt(self, rows: list[list[bytes]]) -> np.ndarray:
+        """The log10 probability of each word of some texts, one after another, as the tree spells it."""
         window, _ = windows(rows)
         codes, distinct = pd.factorize(window)
         order = np.argsort(distinct)
         logs = np.empty(len(distinct))
         logs[order] = np.log10(self.probabilities(distinct[order]))
-        tokens = [word for row in rows for word in row]
-        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) + 1  # a space closes each word
-        counts = np.fromiter(map(len, rows), np.int64, len(rows))
-        sizes[np.cumsum(counts) - 1] = 1
-        spelt = np.add.reduceat(logs[codes], np.cumsum(sizes) - sizes)
-        alone = np.fromiter((common.get(word, unseen) for word in tokens), float, len(tokens))
-        both = np.logaddexp2(spelt / LOG2, alone / LOG2) * LOG2 + np.log10(0.5)
-        return np.add.reduceat(both, np.cumsum(counts) - counts)
+        sizes = np.fromiter((len(word) + 1 for row in rows for word in row), np.int64)  # a space closes each word
+        sizes[np.cumsum([len(row) for row in rows]) - 1] = 1
+        return np.add.reduceat(logs[codes], np.cumsum(sizes) - sizes)
 
 
 def fit(counts: DataFrame) -> SuffixTree:
@@ -178,17 +165,17 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
 
     Returns a row per input row: doc_id, n_tokens (words and the end),
     n_known (of them in the training texts), train_tokens, base_score (log10
-    probability by single words with add-one smoothing) and score (by the
-    suffix tree and the frequent words). NULL texts count as empty: only their end is scored. Without
-    training texts every byte is equally likely. Other columns are ignored.
+    probability by single words with add-one smoothing) and score (each word
+    by the mean of two probabilities: by itself, and as the suffix tree spells
+    it). NULL texts count as empty: only their end is scored. Without training
+    texts every byte is equally likely. Other columns are ignored.
     """
     counts = written(count_terms(training, words), "words")
     n, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     base = float(np.log10(n + distinct + 1))
     tree = documents.sparkSession.sparkContext.broadcast(fit(written(count_windows(training), "windows")))
     weights = counts.withColumn("weight", F.log10(F.col("n") + 1) - base)
-    sums = sum_over_terms(documents, words, weights, -base,
-                          lambda texts, common: tree.value.scores(texts, common, -base))
+    sums = score_terms(documents, words, weights, -base, lambda rows: tree.value.spelt(rows))
     return sums.select("doc_id", F.col("n_terms").alias("n_tokens"), "n_known", F.lit(n).cast("long").alias("train_tokens"),
                        F.col("total").alias("base_score"), "score")
 

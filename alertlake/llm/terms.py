@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from .tables import text_slices, written
 
@@ -25,6 +25,8 @@ FREQUENT_TERMS = 200_000
 
 SLICE_BYTES = 4_000_000
 
+LOG2 = np.log10(2)
+
 
 def count_terms(documents: DataFrame, terms: Terms) -> DataFrame:
     """(term, n) over all texts of ``documents`` (doc_id, text)."""
@@ -58,13 +60,11 @@ def frequent(weights: DataFrame, limit: int = FREQUENT_TERMS) -> dict[bytes, flo
     return dict(zip(found.column("term").to_pylist(), found.column("weight").to_pylist()))
 
 
-def sum_over_terms(documents: DataFrame, terms: Terms, weights: DataFrame, unknown: float = 0.0,
-                   score: Callable[[list[str], dict[bytes, float]], np.ndarray] | None = None) -> DataFrame:
+def sum_over_terms(documents: DataFrame, terms: Terms, weights: DataFrame, unknown: float = 0.0) -> DataFrame:
     """Per row of ``documents`` (doc_id, text), the sum of the weights of its terms.
 
     ``weights`` has term, n and weight; terms it lacks weigh ``unknown``.
-    Returns doc_id, n_bytes, n_terms, n_known, total and score, which is what
-    ``score`` gives for the text and the weights of the frequent terms.
+    Returns doc_id, n_bytes, n_terms, n_known and total.
     """
     shared = documents.sparkSession.sparkContext.broadcast(frequent(weights))
 
@@ -86,18 +86,17 @@ def sum_over_terms(documents: DataFrame, terms: Terms, weights: DataFrame, unkno
                 ends.append(len(rare))
                 sums.append((len(text.encode()), n_terms, known, total))
             n_bytes, n_terms, known, totals = zip(*sums)
-            scores = score(texts, common) if score else np.zeros(len(texts))
             rest = pa.StructArray.from_arrays([pa.array(rare, pa.binary()), pa.array(rare_n, pa.int64())], ["term", "times"])
             yield pa.RecordBatch.from_arrays([
                 pa.array(range(row, row + len(texts)), pa.int64()), batch.column(0),
                 pa.array(n_bytes, pa.int64()), pa.array(n_terms, pa.int64()), pa.array(known, pa.int64()),
-                pa.array(totals, pa.float64()), pa.array(scores, pa.float64()),
+                pa.array(totals, pa.float64()),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rest)],
-                ["row", "doc_id", "n_bytes", "n_terms", "n_known", "total", "score", "rest"])
+                ["row", "doc_id", "n_bytes", "n_terms", "n_known", "total", "rest"])
             row += len(texts)
 
     summed = written(documents.select("doc_id", "text").mapInArrow(
-        run, "row long, doc_id long, n_bytes long, n_terms long, n_known long, total double, score double, "
+        run, "row long, doc_id long, n_bytes long, n_terms long, n_known long, total double, "
              "rest array<struct<term: binary, times: long>>"), "term-sums")
     rare = (summed.select("row", F.inline("rest")).join(weights.select("term", "weight"), "term", "left")
             .groupBy("row").agg(F.sum(F.when(F.col("weight").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"),
@@ -105,4 +104,70 @@ def sum_over_terms(documents: DataFrame, terms: Terms, weights: DataFrame, unkno
     return summed.drop("rest").join(rare, "row", "left").select(
         "doc_id", "n_bytes", "n_terms",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        (F.col("total") + F.coalesce("rare_total", F.lit(0.0))).alias("total"), "score")
+        (F.col("total") + F.coalesce("rare_total", F.lit(0.0))).alias("total"))
+
+
+def log_mean(a: Column, b: Column) -> Column:
+    """The log10 of the mean of two probabilities, given by their log10."""
+    return F.greatest(a, b) + F.log10((F.pow(F.lit(10.0), -F.abs(a - b)) + 1) / 2)
+
+
+def score_terms(documents: DataFrame, terms: Terms, weights: DataFrame, unknown: float,
+                spell: Callable[[list[list[bytes]]], np.ndarray]) -> DataFrame:
+    """Per row of ``documents`` (doc_id, text), the sum of the weights of its terms.
+
+    ``weights`` has term, n and weight, a log10 probability; terms it lacks
+    weigh ``unknown``. ``spell`` gives a second one for each term of some
+    texts, by its place there. Returns doc_id, n_bytes, n_terms, n_known,
+    total and score, the sum of the log10 of the mean of both probabilities.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(frequent(weights))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = shared.value
+        row = TaskContext.get().partitionId() << 40
+        for batch, texts in text_slices(batches, SLICE_BYTES):
+            rows = [terms(text) for text in texts]
+            tokens = [term for own in rows for term in own]
+            text_of = np.repeat(np.arange(len(rows)), [len(own) for own in rows])
+            spelt = spell(rows)
+            alone = np.fromiter((common.get(term, np.nan) for term in tokens), float, len(tokens))
+            known = ~np.isnan(alone)
+            both = np.logaddexp2(spelt[known] / LOG2, alone[known] / LOG2) * LOG2 + np.log10(0.5)
+            # The rarer terms of each text, with where they stand.
+            rare: dict[tuple[int, bytes], list[int]] = {}
+            for place in np.flatnonzero(~known).tolist():
+                rare.setdefault((int(text_of[place]), tokens[place]), []).append(place)
+            places = np.fromiter((place for own in rare.values() for place in own), np.int64)
+            times = np.fromiter(map(len, rare.values()), np.int64, len(rare))
+            ends = np.cumsum(np.bincount(np.fromiter((text for text, _ in rare), np.int64, len(rare)), minlength=len(rows)))
+
+            def lists(ends: np.ndarray, values: pa.Array) -> pa.Array:
+                return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), values)
+
+            def sums(values: np.ndarray | None = None) -> np.ndarray:
+                return np.bincount(text_of[known], values, len(rows))
+
+            rest = pa.StructArray.from_arrays([pa.array([term for _, term in rare], pa.binary()),
+                                               lists(np.cumsum(times), pa.array(spelt[places], pa.float64()))], ["term", "spelt"])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(range(row, row + len(texts)), pa.int64()), batch.column(0),
+                pa.array([len(text.encode()) for text in texts], pa.int64()), pa.array(map(len, rows), pa.int64()),
+                pa.array(sums(), pa.int64()), pa.array(sums(alone[known]), pa.float64()), pa.array(sums(both), pa.float64()),
+                lists(ends, rest)],
+                ["row", "doc_id", "n_bytes", "n_terms", "n_known", "total", "score", "rest"])
+            row += len(texts)
+
+    summed = written(documents.select("doc_id", "text").mapInArrow(
+        run, "row long, doc_id long, n_bytes long, n_terms long, n_known long, total double, score double, "
+             "rest array<struct<term: binary, spelt: array<double>>>"), "term-sums")
+    times, weight = F.size("spelt"), F.coalesce("weight", F.lit(unknown))
+    mixed = F.aggregate("spelt", F.lit(0.0), lambda total, spelt: total + log_mean(spelt, F.col("known_weight")))
+    rare = (summed.select("row", F.inline("rest")).join(weights.select("term", "weight"), "term", "left")
+            .withColumn("known_weight", weight).groupBy("row")
+            .agg(F.sum(F.when(F.col("weight").isNotNull(), times).otherwise(0)).alias("rare_known"),
+                 F.sum(times * F.col("known_weight")).alias("rare_total"), F.sum(mixed).alias("rare_score")))
+    added = lambda column, more, none: (F.col(column) + F.coalesce(more, F.lit(none))).alias(column)
+    return summed.drop("rest").join(rare, "row", "left").select(
+        "doc_id", "n_bytes", "n_terms", added("n_known", "rare_known", 0), added("total", "rare_total", 0.0),
+        added("score", "rare_score", 0.0))

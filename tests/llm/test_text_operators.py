@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from alertlake.llm import (chat, components, contamination, near_duplicates, packing, secrets, sharding, suffix_tree,
-                           text_quality, token_counts, training_order)
+                           terms, text_quality, token_counts, training_order)
 from alertlake.llm.byte_tokens import word_tokenizer
 from alertlake.llm.trigram_query import trigram_query
 
@@ -170,6 +170,16 @@ def test_scores_beat_single_words_on_unseen_text(documents):
     assert suffix_tree.score_documents(documents, documents.limit(0)).where("score < 0").count() == len(out)
 
 
+def test_scores_do_not_depend_on_which_words_are_sent_to_every_task(documents, monkeypatch):
+    training = documents.where("doc_id % 5 <> 0")
+    scores = lambda: {r.doc_id: (r.n_known, r.base_score, r.score) for r in suffix_tree.score_documents(documents, training).collect()}
+    want = scores()
+    monkeypatch.setattr(terms, "frequent", lambda weights: {})
+    got = scores()
+    assert got.keys() == want.keys()
+    assert all(got[i] == pytest.approx(want[i]) for i in want)
+
+
 def test_near_duplicates_equal_all_pairs(documents):
     sets = dict(zip(texts_of(documents), near_duplicates.shingle_sets(pa.array(texts_of(documents).values()))))
     label = {i: i for i in sets}

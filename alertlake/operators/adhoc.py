@@ -94,22 +94,22 @@ def sql_guard(spark: SparkSession, requests: DataFrame,
                          reason.alias("reason"))
 
 
-# A back-quoted name that ends in the fact table's two parts, such as a
-# project-qualified `project.analysis_dataset.fct_alerts`.
-QUALIFIED_FACT = r"`([^`]*\.analysis_dataset\.fct_alerts)`"
+# What a query text may hold besides names: quoted text and comments. Then the fact table's name,
+# alone, or back-quoted as a whole behind a project name.
+FACT_NAMES = (r"""(?s)'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/"""
+              r"|(?P<fact>`(?:[^`]*\.)?analysis_dataset\.fct_alerts`|(?<![\w`.])analysis_dataset\.fct_alerts\b)")
 
 
-def fact_aliases(text: str) -> list[str]:
-    """Back-quoted, project-qualified names of the fact table used in ``text``."""
-    return sorted(set(re.findall(QUALIFIED_FACT, text)))
+def over_view(text: str, view: str) -> str:
+    """The query with every name of the fact table replaced by ``view``; quoted text and comments stay."""
+    return re.sub(FACT_NAMES, lambda m: view if m["fact"] else m[0], text)
 
 
 def run_vetted(spark: SparkSession, text: str, fact: DataFrame) -> DataFrame:
     """Rows of a query that passes the guard, run over ``fact``.
 
-    ``fact`` must already be the table named ``analysis_dataset.fct_alerts``
-    (or be reachable under it); project-qualified names of it in the text are
-    served by a temporary view of ``fact``. Refused text raises ValueError.
+    The names of the fact table in the text are served by a temporary view of
+    ``fact``, whatever table is published under them. Refused text raises ValueError.
     """
     if not re.match(QUERY_START, text):
         raise ValueError("only SELECT or WITH queries may run")
@@ -117,9 +117,8 @@ def run_vetted(spark: SparkSession, text: str, fact: DataFrame) -> DataFrame:
         raise ValueError(f"the query must read {FACT_TABLE_NAME}")
     if not is_one_query(spark, text):
         raise ValueError("the text is not exactly one query")
-    for alias in fact_aliases(text):
-        fact.createOrReplaceTempView(f"`{alias}`")
-    return spark.sql(text)
+    fact.createOrReplaceTempView("fct_alerts")
+    return spark.sql(over_view(text, "fct_alerts"))
 
 
 def runnable(spark: SparkSession, text: str, fact: DataFrame) -> bool:

@@ -25,45 +25,42 @@ REVISED_COLUMNS = ("data", "alertDate", "category", "category_desc", "matrix_id"
 
 
 def decoded(lines: DataFrame, text: str = "line") -> DataFrame:
-    """Adds ``valid`` and the eight typed fields of each JSON line.
+    """Adds ``valid``, ``fault`` and the eight typed fields of each JSON line.
 
     ``valid`` is true for an object whose known fields are missing, null or of
-    their kind; it is NULL for a NULL line. A wrong-kind field reads as NULL.
-    The line is parsed once; every field reads the parsed value.
+    their kind, and NULL for a NULL line. ``fault`` tells why a line fails:
+    ``not_object`` if it is not one JSON object, ``wrong_kind`` if a field has
+    the wrong kind. A wrong-kind field reads as NULL. The line is parsed once;
+    every field reads the parsed value.
     """
     parsed = lines.withColumn("_v", col(parse(text)))
     fields = {n: col(field_value("_v", n)) for n in FEED_FIELDS}
+    fault = F.when(F.col(text).isNotNull(), F.when(~col(is_object("_v")), "not_object")
+                   .when(~col(record_ok("_v")), "wrong_kind"))
     valid = F.when(F.col(text).isNotNull(), col(record_ok("_v")))
-    return parsed.withColumns({"valid": valid, **fields}).drop("_v")
+    return parsed.withColumns({"valid": valid, "fault": fault, **fields}).drop("_v")
 
 
-def file_manifest(lines: DataFrame) -> DataFrame:
+def file_manifest(rows: DataFrame) -> DataFrame:
     """One row per landing file: landed_at, lines, bad_lines, first_bad_line and reason.
 
-    ``reason`` tells why the file is rejected, by its first bad line:
-    ``not_object`` when that is not one JSON object, ``wrong_kind`` when a field
-    has the wrong kind. Aggregated map-side, so only one row per file and task
-    is shuffled.
+    ``rows`` are :func:`decoded` lines. ``reason`` is the fault of the first bad
+    line, for which the file is rejected. Aggregated map-side, so only one row
+    per file and task is shuffled.
     """
-    parsed = lines.withColumn("_v", col(parse("line")))
-    fault = F.when(~col(is_object("_v")), "not_object").when(~col(record_ok("_v")), "wrong_kind")
-    d = parsed.withColumn("_fault", F.when(F.col("line").isNotNull(), fault))
-    files = d.groupBy("file_path").agg(
+    files = rows.groupBy("file_path").agg(
         F.min("landed_at").alias("landed_at"),
-        F.count("line").alias("lines"),
-        F.count("_fault").alias("bad_lines"),
-        F.min(F.when(F.col("_fault").isNotNull(), F.struct("line_no", "_fault"))).alias("_first"),
+        F.count("valid").alias("lines"),
+        F.count("fault").alias("bad_lines"),
+        F.min(F.when(F.col("fault").isNotNull(), F.struct("line_no", "fault"))).alias("_first"),
     )
     return files.select("file_path", "landed_at", "lines", "bad_lines",
-                        F.col("_first.line_no").alias("first_bad_line"), F.col("_first._fault").alias("reason"))
+                        F.col("_first.line_no").alias("first_bad_line"), F.col("_first.fault").alias("reason"))
 
 
 def failed_files(rows: DataFrame) -> DataFrame:
-    """Of decoded lines, the rejected files with their line count, bad line count and first bad line."""
-    bad = ~F.col("valid")
-    return rows.groupBy("file_path").agg(
-        F.count("valid").alias("lines"), F.count_if(bad).alias("bad_lines"),
-        F.min(F.when(bad, F.col("line_no"))).alias("first_bad_line")).where("bad_lines > 0")
+    """Of decoded lines, the rejected files with their line count, bad line count, first bad line and reason."""
+    return file_manifest(rows).where("bad_lines > 0").drop("landed_at")
 
 
 def loaded_rows(rows: DataFrame) -> DataFrame:
@@ -168,13 +165,10 @@ def backfill_rows(target: DataFrame, rows: DataFrame, once: bool = False) -> Dat
                              else ["file_path"], small_batch=False)
 
 
-def ingest_manifest(target: DataFrame, lines: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each landing file, loaded or rejected and why, and the rows a merge of all files takes from it.
-
-    ``rows`` are the decoded ``lines``.
-    """
+def ingest_manifest(target: DataFrame, rows: DataFrame) -> DataFrame:
+    """Of decoded lines, each landing file, loaded or rejected and why, and the rows a merge of all takes from it."""
     taken = backfill_rows(target, rows).groupBy("file_path").agg(F.count("*").alias("n"))
-    return file_manifest(lines).join(taken, "file_path", "left").select(
+    return file_manifest(rows).join(taken, "file_path", "left").select(
         "file_path", "landed_at", "lines",
         F.when(F.col("reason").isNull(), "loaded").otherwise("rejected").alias("status"), "reason",
         F.coalesce("n", F.lit(0)).cast("long").alias("inserted"))

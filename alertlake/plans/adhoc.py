@@ -23,29 +23,29 @@ def question_intent(spark, tables_dir):
     return adhoc.question_intent(_requests(spark, tables_dir))
 
 
-def adhoc_sql(spark, tables_dir, request_id: int | None = None, root: str | None = None):
-    """Runs one vetted request over the stored fact and returns the query's rows.
+def adhoc_sql(spark, tables_dir, request_id: int | None = None):
+    """Runs one vetted request over the fact of the folder's tables and returns the query's rows.
 
-    The fact is built first only if none is stored yet; a stored one stays as it is.
+    The published fact serves if it was built from these very tables; otherwise
+    the fact is built for this call, and the published one stays as it is.
 
     With ``request_id`` that request runs (ValueError if the guard refuses
     it). Otherwise the most recent allowed request whose SQL also resolves in
     Spark runs; replies written for another SQL dialect are passed over.
     """
-    if not spark.catalog.tableExists(tables.Layers().fq("analysis", tables.FACT)):
-        tables.register_raw(spark, tables_dir, root)
-        tables.publish_fact(spark, root, checked=False)
-    fact = tables.stored_fact(spark)
-    guarded = adhoc.sql_guard(spark, _requests(spark, tables_dir))
+    fact = tables.fact_of(spark, read(spark, tables_dir, "raw_alerts", parse_heavy=True),
+                          read(spark, tables_dir, "cities"))
+    requests = _requests(spark, tables_dir).where(F.col("reply").isNotNull())
     if request_id is not None:
-        row = guarded.where(F.col("request_id") == F.lit(request_id)).select("sql").first()
+        row = adhoc.text_checks(requests.where(F.col("request_id") == F.lit(request_id))).select("sql").first()
         if row is None:
             raise ValueError(f"request {request_id} has no SQL reply")
         return adhoc.run_vetted(spark, row[0], fact)
-    asked = _requests(spark, tables_dir).select("request_id", "asked_at")
-    allowed = (guarded.where("allowed").join(asked, "request_id")
-               .groupBy("sql").agg(F.max("asked_at").alias("last_asked")))
-    for (text,) in allowed.orderBy(F.desc("last_asked"), "sql").select("sql").toLocalIterator():
+    asked = requests.select("request_id", "asked_at")
+    candidates = (adhoc.text_checks(requests).where("reason IS NULL").join(asked, "request_id")
+                  .groupBy("sql").agg(F.max("asked_at").alias("last_asked")))
+    # Newest first, each parsed only when its turn comes.
+    for (text,) in candidates.orderBy(F.desc("last_asked"), "sql").select("sql").toLocalIterator():
         if adhoc.runnable(spark, text, fact):
             return adhoc.run_vetted(spark, text, fact)
     raise ValueError("no allowed request can run over the fact table")

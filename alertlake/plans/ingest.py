@@ -17,6 +17,7 @@ from ..operators import feed, landing
 from ..session import fresh_dir, written
 from ..sources import landing_files
 from ..sources.raw_store import RawStore
+from ..sources.rejects import RejectStore
 from ..sources.tables import read
 
 MERGE_STAMP = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
@@ -32,6 +33,21 @@ def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written(rows, "decoded-lines")
 
 
+def _loaded(spark: SparkSession, tables_dir: str, rejects_dir: str | None) -> DataFrame:
+    """The decoded landing lines, once the files that fail are stored apart.
+
+    Each file is a load of its own: a failing one is reported with its reason
+    under ``rejects_dir`` (a fresh folder by default), and the others go on.
+    """
+    rows = _decoded(spark, tables_dir)
+    rejects_for(spark, rejects_dir).add(landing.failed_files(rows), _lines(spark, tables_dir))
+    return rows
+
+
+def rejects_for(spark: SparkSession, rejects_dir: str | None = None) -> RejectStore:
+    return RejectStore(spark, rejects_dir or fresh_dir(spark, "rejected-files"))
+
+
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read(spark, tables_dir, "raw_alerts")
 
@@ -46,22 +62,27 @@ def store_for(spark: SparkSession, tables_dir: str, log_dir: str | None = None)
                     log_dir or fresh_dir(spark, "raw-appends"))
 
 
-def landing_failed_files(spark, tables_dir):
-    return landing.failed_files(landing.decoded(_lines(spark, tables_dir)))
+def landing_failed_files(spark, tables_dir, rejects_dir=None):
+    """Sets the landing files that fail apart, with their lines, and reports them as stored."""
+    store = rejects_for(spark, rejects_dir)
+    lines = _lines(spark, tables_dir)
+    store.add(landing.failed_files(landing.decoded(lines)), lines)
+    return store.files().select("file_path", "lines", "bad_lines", "first_bad_line")
 
 
 def landing_manifest(spark, tables_dir):
     """What the ingest did, or would do, with each landing file."""
-    return landing.ingest_manifest(_raw(spark, tables_dir), _lines(spark, tables_dir), _decoded(spark, tables_dir))
+    return landing.ingest_manifest(_raw(spark, tables_dir), _decoded(spark, tables_dir))
 
 
 def landing_strict_keys(spark, tables_dir):
     return landing.strict_keys(_lines(spark, tables_dir))
 
 
-def ndjson_scan(spark, tables_dir):
-    """Every line of every landing file, typed; the read fails on a malformed line."""
-    return landing.strict_scan(_lines(spark, tables_dir))
+def ndjson_scan(spark, tables_dir, rejects_dir=None):
+    """Every line of the landing files that load, typed; failed loads are stored as error records."""
+    rows = landing.loaded_rows(_loaded(spark, tables_dir, rejects_dir))
+    return rows.select("file_path", "line_no", *FEED_FIELDS)
 
 
 def landing_retention(spark, tables_dir, as_of=dt.datetime(2027, 3, 1, tzinfo=dt.timezone.utc),
@@ -93,9 +114,12 @@ def ingestion_stamp(spark, tables_dir, stamp: dt.datetime = MERGE_STAMP, log_dir
     return insert_only_merge(spark, tables_dir, stamp, log_dir)
 
 
-def landing_backfill(spark, tables_dir, log_dir=None):
-    """Every loadable landing file merged in file_path order; returns the resulting raw table."""
-    rows = _decoded(spark, tables_dir)
+def landing_backfill(spark, tables_dir, log_dir=None, rejects_dir=None):
+    """Every loadable landing file merged in file_path order; returns the resulting raw table.
+
+    Rejected files are stored with their reason under ``rejects_dir``.
+    """
+    rows = _loaded(spark, tables_dir, rejects_dir)
     return _merged(spark, tables_dir, lambda stored: landing.backfill_rows(stored, rows), None, log_dir)
 
 

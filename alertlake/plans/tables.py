@@ -117,7 +117,7 @@ def publish_fact_from(spark: SparkSession, raw: DataFrame, cities: DataFrame,
             return PublishResult(False, table, failures)
     rows = fact_ops.fct_alerts(raw, cities, tz, excluded)
     wh.publish_table(spark, root, layers.analysis, FACT, rows,
-                     ("alert_date",) if partition_by_date else ())
+                     ("alert_date",) if partition_by_date else (), wh.fingerprint(raw, cities))
     return PublishResult(True, table)
 
 
@@ -127,6 +127,16 @@ def stored_fact(spark: SparkSession, layers: Layers = Layers()) -> DataFrame:
         *[f.name for f in FCT_ALERTS.fields])
 
 
+def fact_of(spark: SparkSession, raw: DataFrame, cities: DataFrame, layers: Layers = Layers()) -> DataFrame:
+    """The fact over exactly these tables: the published one if it was built from their files, else a new build.
+
+    A new build is stored in the shared folder and not published.
+    """
+    if wh.built_from(spark, layers.fq("analysis", FACT), wh.fingerprint(raw, cities)):
+        return stored_fact(spark, layers)
+    return written(fact_ops.fct_alerts(raw, cities), "fact")
+
+
 def staging_views(spark, tables_dir, root: str | None = None, layers: Layers = Layers(), log_dir: str | None = None):
     """Publishes raw tables, staging views and the fact; one row per relation with its row count."""
     register_raw(spark, tables_dir, root, layers, log_dir)

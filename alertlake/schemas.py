@@ -48,6 +48,11 @@ LANDING_LINES = _s(
     ("line", StringType()),
 )
 
+REJECTED_FILES = _s(
+    ("file_path", StringType()), ("lines", LongType()), ("bad_lines", LongType()),
+    ("first_bad_line", IntegerType()), ("reason", StringType()),
+)
+
 CARD = _s(
     ("alert_date", StringType()), ("time_start", StringType()), ("time_end", StringType()),
     ("regions", StringType()), ("cities", StringType()), ("raw_text", StringType()),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ..session import spread
 
@@ -16,3 +18,13 @@ def read(spark: SparkSession, tables_dir: str, name: str, parse_heavy: bool = Fa
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     return spread(df) if parse_heavy else df
+
+
+def parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet data at ``path`` read as ``schema``, or no rows where nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -6,7 +6,8 @@ fences are removed: it must start with SELECT or WITH, it must name
 Spark's own parser must accept it as exactly one query. The first two are
 column expressions. The third needs Spark's parser, which lives in the
 driver: each distinct text that passed the first two tests is parsed once
-(nothing is run) and the verdicts are joined back. The guard keeps writes
+(nothing is run), in blocks of bounded size, and the verdicts are stored and
+joined back. The guard keeps writes
 out but is not a sandbox: a query may still read other tables.
 """
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import logging
 import re
+from itertools import islice
 
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -22,7 +24,8 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from ..config import FACT_TABLE_NAME
 from ..functions import col, quote
 from ..functions.text import strip_edges
-from ..session import broadcast_if_small
+from ..session import fresh_dir
+from ..sources.tables import parquet_or_empty
 
 log = logging.getLogger(__name__)
 
@@ -76,6 +79,9 @@ def is_one_query(spark: SparkSession, text: str) -> bool:
     return parses(parser.parsePlan, text) and any(parses(parser.parseQuery, text[:end]) for end in ends)
 
 
+# Texts that the driver holds at a time.
+BLOCK_TEXTS = 10_000
+
 _VERDICTS = StructType([StructField("sql", StringType()), StructField("is_query", BooleanType())])
 
 
@@ -83,11 +89,11 @@ def sql_guard(spark: SparkSession, requests: DataFrame,
               fact_table: str = FACT_TABLE_NAME) -> DataFrame:
     """(request_id, sql, allowed, reason) for every request with a reply."""
     checked = text_checks(requests, fact_table)
-    candidates = [r[0] for r in checked.where(F.col("reason").isNull())
-                  .select("sql").distinct().collect()]
-    flags = [is_one_query(spark, text) for text in candidates]
-    verdicts = spark.createDataFrame(list(zip(candidates, flags)), _VERDICTS)
-    joined = checked.join(broadcast_if_small(verdicts), "sql", "left")
+    texts = checked.where(F.col("reason").isNull()).select("sql").distinct().toLocalIterator()
+    folder = fresh_dir(spark, "sql-verdicts")
+    while block := [(text, is_one_query(spark, text)) for (text,) in islice(texts, BLOCK_TEXTS)]:
+        spark.createDataFrame(block, _VERDICTS).write.mode("append").parquet(folder)
+    joined = checked.join(parquet_or_empty(spark, folder, _VERDICTS), "sql", "left")
     reason = F.coalesce(F.col("reason"),
                         F.when(~F.coalesce(F.col("is_query"), F.lit(False)), F.lit(NOT_A_QUERY)))
     return joined.select("request_id", "sql", reason.isNull().alias("allowed"),

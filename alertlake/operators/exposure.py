@@ -38,3 +38,24 @@ def city_exposure(fact: DataFrame, cities: DataFrame) -> DataFrame:
         "city_id", "name", "population", alerts.alias("alerts"),
         F.coalesce("alert_days", F.lit(0)).cast("long").alias("alert_days"), "last_alert_date",
         rate.alias("alerts_per_1000"))
+
+
+def cities_alerted_together(fact: DataFrame) -> DataFrame:
+    """Each pair of cities that alarms reached together, with how many, and how far their alarms coincide.
+
+    ``either`` counts the alarms that reached one of the two or both. Alarms
+    that reached the very same cities are counted first, so pairs are made once
+    per set of cities, of which each alarm has at most as many as there are.
+    """
+    reached = fact.where("alerted_at IS NOT NULL AND city_id IS NOT NULL")
+    alarms = reached.groupBy("alerted_at", "category").agg(F.sort_array(F.collect_set("city_id")).alias("cities"))
+    sets = alarms.groupBy("cities").agg(F.count("*").alias("n"))
+    later = lambda i: F.slice("cities", i + 2, F.size("cities"))
+    pairs = F.flatten(F.transform("cities", lambda a, i: F.transform(
+        later(i), lambda b: F.struct(a.alias("city_a"), b.alias("city_b")))))
+    together = sets.select("n", F.inline(pairs)).groupBy("city_a", "city_b").agg(F.sum("n").alias("together"))
+    hits = sets.select("n", F.explode("cities").alias("city")).groupBy("city").agg(F.sum("n").alias("hits"))
+    of = lambda side: hits.select(F.col("city").alias(f"city_{side}"), F.col("hits").alias(f"hits_{side}"))
+    either = F.col("hits_a") + F.col("hits_b") - F.col("together")
+    return together.join(of("a"), "city_a").join(of("b"), "city_b").select(
+        "city_a", "city_b", "together", either.alias("either"), (F.col("together") / either).alias("overlap"))

@@ -75,28 +75,33 @@ def landing_texts(snapshots: DataFrame, tz: str = TZ) -> DataFrame:
     return latest_per_key(snapshots, tz).select("landing_key", F.array_join(lines, "\n").alias("value"))
 
 
+def decoded(snapshots: DataFrame) -> DataFrame:
+    """Every payload element with its typed fields, and one row for a payload without any.
+
+    ``fault`` tells why a row rejects its snapshot: the payload is no JSON
+    array, or the element breaks the schema. The payload is parsed once; store
+    the result where it is used more than once.
+    """
+    parsed = snapshots.withColumn("_v", col(parse("payload"))).withColumn(
+        "_elements", F.expr("try_variant_get(_v, '$', 'array<variant>')")).withColumn("_array", F.col("_elements").isNotNull())
+    rows = parsed.select("snapshot_id", "captured_at", "_array", F.posexplode_outer("_elements").alias("pos", "element"))
+    fault = F.when(~F.col("_array"), "not a JSON array").when(
+        F.col("pos").isNotNull() & F.col("bad"), F.concat(F.lit("element "), F.col("pos"), F.lit(" breaks the schema")))
+    return typed(rows).select("snapshot_id", "captured_at", "pos", *FEED_FIELDS, fault.alias("fault"))
+
+
+def rejected(rows: DataFrame) -> DataFrame:
+    """Of decoded rows, the snapshots rejected whole: (snapshot_id, captured_at, reason)."""
+    first = rows.where("fault IS NOT NULL").groupBy("snapshot_id", "captured_at").agg(F.min(F.struct("pos", "fault")).alias("_first"))
+    return first.select("snapshot_id", "captured_at", F.col("_first.fault").alias("reason"))
+
+
 def rejected_snapshots(snapshots: DataFrame) -> DataFrame:
     """Snapshots rejected whole: (snapshot_id, captured_at, reason)."""
-    v = snapshots.withColumn("_v", col(parse("payload")))
-    not_array = v.where(~col(is_array("_v"))).select(
-        "snapshot_id", "captured_at", F.lit("not a JSON array").alias("reason"))
-    broken = (typed(elements(snapshots)).where("bad").groupBy("snapshot_id", "captured_at")
-              .agg(F.min("pos").alias("_pos"))
-              .select("snapshot_id", "captured_at",
-                      F.concat(F.lit("element "), F.col("_pos").cast("string"),
-                               F.lit(" breaks the schema")).alias("reason")))
-    return not_array.unionByName(broken)
-
-
-def snapshot_rows(snapshots: DataFrame) -> DataFrame:
-    """Typed elements of the snapshots that are accepted whole."""
-    rows = typed(elements(snapshots))
-    bad = rows.groupBy("snapshot_id").agg(F.max(F.col("bad").cast("int")).alias("_b"))
-    accepted = bad.where(F.col("_b") == 0).select("snapshot_id")
-    return rows.join(accepted, "snapshot_id", "left_semi").select(
-        "snapshot_id", "captured_at", "pos", *FEED_FIELDS)
-
-
-def new_alerts(target: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The rows that a snapshot-by-snapshot merge inserts into ``target``, in capture order."""
-    return first_source_rows(snapshot_rows(snapshots), target, ["captured_at", "snapshot_id"], small_batch=False)
+    return rejected(decoded(snapshots))
+
+
+def new_alerts(target: DataFrame, rows: DataFrame) -> DataFrame:
+    """Of decoded rows, those that a snapshot-by-snapshot merge inserts into ``target``, in capture order."""
+    accepted = rows.where("pos IS NOT NULL").join(rejected(rows), "snapshot_id", "left_anti").drop("fault")
+    return first_source_rows(accepted, target, ["captured_at", "snapshot_id"], small_batch=False)

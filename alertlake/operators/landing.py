@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ..config import FEED_FIELDS, LANDING_RETENTION_DAYS
 from ..functions import col
@@ -165,6 +165,25 @@ def backfill_rows(target: DataFrame, rows: DataFrame, once: bool = False) -> Dat
                              else ["file_path"], small_batch=False)
 
 
+def retry_outcomes(target: DataFrame, rows: DataFrame) -> DataFrame:
+    """What becomes of each decoded line when rejected files load without their failing lines, in file_path order.
+
+    ``outcome`` is ``failing`` for a line left out, ``inserted`` for one whose
+    rid is NULL or new, and else ``known``.
+    """
+    place = ["file_path", "line_no"]
+    taken = first_source_rows(rows.where("valid"), target, ["file_path"], small_batch=False)
+    marked = rows.join(taken.select(*place, F.lit("inserted").alias("_taken")), place, "left")
+    fields = [F.when(F.col("valid"), F.col(name)).alias(name) for name in FEED_FIELDS]
+    return marked.select(*place, *fields, F.when(~F.col("valid"), "failing").otherwise(
+        F.coalesce("_taken", F.lit("known"))).alias("outcome"))
+
+
+def file_number(file_path: str = "file_path") -> Column:
+    """The digits of a landing file's path as a number, which grows with the time of the poll; 1 without digits."""
+    return F.coalesce(F.expr(f"try_cast(regexp_replace({file_path}, '[^0-9]', '') AS BIGINT)"), F.lit(1))
+
+
 def ingest_manifest(target: DataFrame, rows: DataFrame) -> DataFrame:
     """Of decoded lines, each landing file, loaded or rejected and why, and the rows a merge of all takes from it."""
     taken = backfill_rows(target, rows).groupBy("file_path").agg(F.count("*").alias("n"))

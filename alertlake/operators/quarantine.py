@@ -34,12 +34,12 @@ def numbered_alerts(raw: DataFrame, tz: str = TZ, excluded=EXCLUDED_CATEGORIES)
 def marked_alerts(numbered: DataFrame) -> DataFrame:
     """``numbered`` alerts, of which only one without faults stays for each rid.
 
-    It is the earliest ingested, then the one with the smallest place text; the
-    others fail as ``repeated``. The row to keep is an aggregate joined back by
+    It is the earliest ingested, then the one with the smallest place text,
+    clock text, category and label; the others fail as ``repeated``. The row to keep is an aggregate joined back by
     row number, so a rid repeated very often is never gathered in one task.
     """
     sound = numbered.where(F.size(FAILED) == 0)
-    first = sound.groupBy("rid").agg(F.min(F.struct("ingested_at", "data", ROW)).alias("first"))
+    first = sound.groupBy("rid").agg(F.min(F.struct("ingested_at", "data", "alertDate", "category", "category_desc", ROW)).alias("first"))
     kept = first.select(F.col(f"first.{ROW}").alias(ROW), F.lit(True).alias("_kept"))
     repeated = (F.size(FAILED) == 0) & F.col("_kept").isNull()
     return (numbered.join(kept, ROW, "left")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from ..functions import col
 from ..functions.text import base_city_name
-from ..operators import dashboard as d, exposure, geo
+from ..operators import dashboard as d, exposure, geo, panels
+from . import tables
 from .modeling import FACT_ROWS_SQL, cities, fact
 
 
@@ -30,6 +31,17 @@ def city_exposure(spark, tables_dir):
     return exposure.city_exposure(fact(spark, tables_dir), cities(spark, tables_dir))
 
 
+def cities_alerted_together(spark, tables_dir):
+    """Which cities are alerted together, and how often?"""
+    return exposure.cities_alerted_together(fact(spark, tables_dir))
+
+
+def published_dashboard(spark, tables_dir, root=None, layers: tables.Layers = tables.Layers()):
+    """Publishes the fact of the sound source rows and reads all figures of the dashboard from the stored table."""
+    tables.quarantine_publish(spark, tables_dir, root, layers)
+    return panels.panels(tables.stored_fact(spark, layers))
+
+
 def search_city(spark, tables_dir, pattern: str = "kiryat"):
     return d.search_city(fact(spark, tables_dir), pattern)
 

@@ -16,6 +16,7 @@ from ..config import FEED_FIELDS, LANDING_RETENTION_DAYS, TZ
 from ..operators import feed, landing
 from ..session import fresh_dir, written
 from ..sources import landing_files
+from ..sources.merge_table import MERGE_ID
 from ..sources.raw_store import RawStore
 from ..sources.rejects import RejectStore
 from ..sources.tables import read
@@ -33,14 +34,14 @@ def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written(rows, "decoded-lines")
 
 
-def _loaded(spark: SparkSession, tables_dir: str, rejects_dir: str | None) -> DataFrame:
+def _loaded(spark: SparkSession, tables_dir: str, rejects: RejectStore | None = None) -> DataFrame:
     """The decoded landing lines, once the files that fail are stored apart.
 
-    Each file is a load of its own: a failing one is reported with its reason
-    under ``rejects_dir`` (a fresh folder by default), and the others go on.
+    Each file is a load of its own: a failing one is stored with its reason in
+    ``rejects`` (a fresh folder by default), and the others go on.
     """
     rows = _decoded(spark, tables_dir)
-    rejects_for(spark, rejects_dir).add(landing.failed_files(rows), _lines(spark, tables_dir))
+    (rejects or rejects_for(spark)).add(landing.failed_files(rows), _lines(spark, tables_dir))
     return rows
 
 
@@ -81,7 +82,7 @@ def landing_strict_keys(spark, tables_dir):
 
 def ndjson_scan(spark, tables_dir, rejects_dir=None):
     """Every line of the landing files that load, typed; failed loads are stored as error records."""
-    rows = landing.loaded_rows(_loaded(spark, tables_dir, rejects_dir))
+    rows = landing.loaded_rows(_loaded(spark, tables_dir, rejects_for(spark, rejects_dir)))
     return rows.select("file_path", "line_no", *FEED_FIELDS)
 
 
@@ -114,13 +115,29 @@ def ingestion_stamp(spark, tables_dir, stamp: dt.datetime = MERGE_STAMP, log_dir
     return insert_only_merge(spark, tables_dir, stamp, log_dir)
 
 
+def merge_landing(spark: SparkSession, tables_dir: str, store: RawStore, rejects: RejectStore | None = None) -> int:
+    """Merges every loadable landing file, in file_path order, as one merge and returns its id."""
+    rows = _loaded(spark, tables_dir, rejects)
+    return store.append(landing.stamped(landing.backfill_rows(store.read(), rows)))
+
+
+def merge_each_file(spark: SparkSession, tables_dir: str, store: RawStore) -> DataFrame:
+    """Like :func:`merge_landing`, with a merge for each file; returns the decoded lines."""
+    rows = _loaded(spark, tables_dir)
+    inserted = landing.backfill_rows(store.read(), rows)
+    store.append_each(inserted.select(*FEED_FIELDS, F.current_timestamp().alias("ingested_at"),
+                                      landing.file_number().alias(MERGE_ID)))
+    return rows
+
+
 def landing_backfill(spark, tables_dir, log_dir=None, rejects_dir=None):
     """Every loadable landing file merged in file_path order; returns the resulting raw table.
 
     Rejected files are stored with their reason under ``rejects_dir``.
     """
-    rows = _loaded(spark, tables_dir, rejects_dir)
-    return _merged(spark, tables_dir, lambda stored: landing.backfill_rows(stored, rows), None, log_dir)
+    store = store_for(spark, tables_dir, log_dir)
+    merge_landing(spark, tables_dir, store, rejects_for(spark, rejects_dir))
+    return store.read()
 
 
 def in_batch_dedup_merge(spark, tables_dir, log_dir=None):
@@ -146,10 +163,18 @@ def rejected_snapshots(spark, tables_dir):
     return feed.rejected_snapshots(_snapshots(spark, tables_dir))
 
 
-def snapshot_ingest(spark, tables_dir, log_dir=None):
+def merge_snapshots(snapshots: DataFrame, store: RawStore, rejects_dir: str) -> None:
+    """Merges the accepted snapshots in capture order; the rejected ones are stored with their reason in ``rejects_dir``."""
+    rows = written(feed.decoded(snapshots), "decoded-snapshots")
+    feed.rejected(rows).write.mode("append").parquet(rejects_dir)
+    store.append(landing.stamped(feed.new_alerts(store.read(), rows)))
+
+
+def snapshot_ingest(spark, tables_dir, log_dir=None, rejects_dir=None):
     """Accepted snapshots merged in capture order; returns the resulting raw table."""
-    snapshots = _snapshots(spark, tables_dir)
-    return _merged(spark, tables_dir, lambda stored: feed.new_alerts(stored, snapshots), None, log_dir)
+    store = store_for(spark, tables_dir, log_dir)
+    merge_snapshots(_snapshots(spark, tables_dir), store, rejects_dir or fresh_dir(spark, "rejected-snapshots"))
+    return store.read()
 
 
 def feed_to_landing(spark, tables_dir, root: str | None = None, tz: str = TZ):

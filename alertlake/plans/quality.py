@@ -16,6 +16,11 @@ def quality_gate(spark, tables_dir):
     return quality.quality_gate(raw_alerts(spark, tables_dir), cities(spark, tables_dir))
 
 
+def gate_history(spark, tables_dir):
+    """Which merge brought the failures of each alert check?"""
+    return quality.gate_history(raw_alerts(spark, tables_dir))
+
+
 # Expected-result SQL (DuckDB) of check_unique: distinct non-NULL keys seen more than once.
 CHECK_UNIQUE_SQL = """
 WITH staged AS (SELECT rid FROM raw_alerts WHERE category IS NOT NULL AND category NOT IN (13, 14))
@@ -70,3 +75,10 @@ UNION ALL SELECT 'stg_cities__cities', 'longitude', 'not_null', count(*) FILTER
 UNION ALL SELECT 'stg_cities__cities', 'created_at', 'not_null', count(*) FILTER (WHERE createdAt IS NULL) FROM c
 UNION ALL SELECT 'stg_cities__cities', 'updated_at', 'not_null', count(*) FILTER (WHERE updatedAt IS NULL) FROM c
 """
+
+
+# Expected-result SQL (DuckDB) of the failures that gate_history has reached with the last merge.
+GATE_TOTALS_SQL = f"""
+SELECT table_name, column_name, "check", failures FROM (({CHECK_NOT_NULL_SQL}) UNION ALL ({CHECK_UNIQUE_SQL})) g
+WHERE table_name IN ('raw_alerts', 'stg_alarms__alarms')
+"""

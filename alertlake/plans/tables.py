@@ -12,12 +12,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import ANALYSIS_LAYER, EXCLUDED_CATEGORIES, RAW_LAYER, STAGING_LAYER, TZ
-from ..operators import fact as fact_ops, feed, landing, quality, quarantine, staging
+from ..operators import fact as fact_ops, feed, quality, quarantine, staging
 from ..schemas import FCT_ALERTS
 from ..session import fresh_dir, shared_root, written
 from ..sources import landing_files, warehouse as wh
 from ..sources.raw_store import RawStore
 from ..sources.tables import read
+from .ingest import merge_snapshots, store_for
 
 log = logging.getLogger(__name__)
 
@@ -59,10 +60,9 @@ def register_raw(spark: SparkSession, tables_dir: str, root: str | None = None,
     """
     root = warehouse_root(spark, root)
     base = tables_dir.rstrip("/")
-    paths = [f"{base}/raw_alerts.parquet"]
-    if log_dir and RawStore(spark, None, log_dir).has_merges():
-        paths.append(log_dir)
-    wh.register_parquet(spark, root, layers.raw, "raw_alerts", *paths)
+    merged = RawStore(spark, None, log_dir) if log_dir else None
+    more = merged.parts() if merged and merged.has_merges() else []
+    wh.register_parquet(spark, root, layers.raw, "raw_alerts", f"{base}/raw_alerts.parquet", *more)
     wh.register_parquet(spark, root, layers.raw, "cities", f"{base}/cities.parquet")
 
 
@@ -102,16 +102,17 @@ def publish_fact(spark: SparkSession, root: str | None = None, layers: Layers =
 def publish_fact_from(spark: SparkSession, raw: DataFrame, cities: DataFrame,
                       root: str | None = None, layers: Layers = Layers(), checked: bool = True,
                       partition_by_date: bool = False, tz: str = TZ,
-                      excluded=EXCLUDED_CATEGORIES) -> PublishResult:
+                      excluded=EXCLUDED_CATEGORIES, results: DataFrame | None = None) -> PublishResult:
     """Rebuilds the fact from ``raw`` and ``cities`` and replaces the stored table whole.
 
     With ``checked`` the 27 checks run first and any failure keeps the
-    previous fact; the failing checks are logged and returned.
+    previous fact; the failing checks are logged and returned. ``results`` are
+    those of checks that have run already.
     """
     root = warehouse_root(spark, root)
     table = layers.fq("analysis", FACT)
     if checked:
-        failures = quality.failures_of(quality.quality_gate(raw, cities, tz, excluded))
+        failures = quality.failures_of(quality.quality_gate(raw, cities, tz, excluded) if results is None else results)
         if failures:
             log.warning("fact %s not rebuilt; %d checks failed: %s", table, len(failures), failures)
             return PublishResult(False, table, failures)
@@ -180,10 +181,8 @@ def feed_to_fact(spark, tables_dir, root: str | None = None, layers: Layers = La
     snapshots = read(spark, tables_dir, "feed_snapshots", parse_heavy=True)
     work = work_dir or fresh_dir(spark, "feed-ingest")
     landing_files.write_files(feed.landing_texts(snapshots), f"{work}/landing")
-    feed.rejected_snapshots(snapshots).write.parquet(f"{work}/rejected")
     log_dir = log_dir or f"{work}/raw-appends"
-    store = RawStore(spark, f"{tables_dir.rstrip('/')}/raw_alerts.parquet", log_dir)
-    store.append(landing.stamped(feed.new_alerts(store.read(), snapshots)))
+    merge_snapshots(snapshots, store_for(spark, tables_dir, log_dir), f"{work}/rejected")
     return fact_build(spark, tables_dir, root, layers, log_dir=log_dir)
 
 

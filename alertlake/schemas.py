@@ -53,6 +53,10 @@ REJECTED_FILES = _s(
     ("first_bad_line", IntegerType()), ("reason", StringType()),
 )
 
+RETRIED_LINES = StructType(
+    [StructField("file_path", StringType()), StructField("line_no", IntegerType())] + FEED_RECORD.fields
+    + [StructField("outcome", StringType())])
+
 CARD = _s(
     ("alert_date", StringType()), ("time_start", StringType()), ("time_end", StringType()),
     ("regions", StringType()), ("cities", StringType()), ("raw_text", StringType()),

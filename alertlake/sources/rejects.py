@@ -3,7 +3,8 @@
 Every load writes two tables of its own under the store's folder: an error
 record per failed file, and the lines of these files as they were landed, so
 that they can be corrected and loaded again. Where a file failed in several
-loads, its latest record and lines count.
+loads, its latest record and lines count. Files that were loaded again are
+remembered, with what became of each of their lines.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import StructType
 
-from ..schemas import LANDING_LINES, REJECTED_FILES
+from ..schemas import LANDING_LINES, REJECTED_FILES, RETRIED_LINES
+from .merge_table import MergeTable
 from .tables import parquet_or_empty
 
 log = logging.getLogger(__name__)
@@ -28,6 +30,7 @@ class RejectStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.retried = MergeTable(spark, f"{self.root}/retried", RETRIED_LINES)
 
     def add(self, failed: DataFrame, lines: DataFrame) -> int:
         """Stores the ``failed`` files (an error record each) with their ``lines``; returns how many there are."""

@@ -1,10 +1,17 @@
-"""Language-model scores from a probabilistic suffix tree over the bytes of words.
+"""Language-model scores from a probabilistic suffix tree over bytes.
 
 A text is a row of words, each closed by a space, and an end mark. The tree
-holds contexts of up to five bytes. A context stays when it is frequent enough
-and what follows it differs from what follows its shorter form; a byte is
-scored in the longest context that stayed, smoothed by the shorter ones. The
-more kinds of bytes follow a context, the more the shorter ones count.
+holds contexts of up to seven bytes. A context stays when it is frequent enough
+and what follows it differs from what follows its shorter form, or when a
+longer one that ends with it stays. A byte is scored in the longest context
+that stayed, smoothed by the shorter ones: the more kinds of bytes follow a
+context, the more these count.
+
+Contexts reach back over the word and the last two bytes of the word before it.
+So each distinct word behind each such ending is spelt once, and a text adds up
+its words. All bytes that may follow a context share a probability of 1, and so
+do all texts together. The tree is never in one place: contexts with the same
+two last bytes meet in one task, with all windows of text that end in them.
 """
 
 from __future__ import annotations
@@ -14,170 +21,201 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..sources.tables import read
-from .tables import text_slices, written
-from .terms import count_terms, score_terms
+from .tables import written
+from .terms import count_terms, most_frequent, sum_over_terms
 
-DEPTH = 5
-SLICE_BYTES = 4_000_000
+DEPTH = 7
 
-# A context needs this share of all bytes, which bounds the tree: at most
-# DEPTH / LEAST_SHARE contexts, however large the corpus.
-LEAST_SHARE = 2e-6
+# How often a context occurs at least, and how much it saves over its shorter form (in nats).
+LEAST_COUNT = 4
+LEAST_GAIN = 4.0
 
-# A context stays when it saves this much (in nats) over its shorter form: per
-# byte that follows it, and in all.
-LEAST_DIVERGENCE = 0.002
-LEAST_GAIN = 10.0
+# Windows that every task knows, and those whose contexts are compared at a time.
+FREQUENT_WINDOWS = 1_000_000
+HELD_WINDOWS = 500_000
 
 END = b"\n"
 
+# How many bytes before a word count: the last two of the word before it, and the space.
+LEAD = 3
+START = b"\0" + END + b" "
+BEFORE = b"\0" * (DEPTH - LEAD)
+
 
 def words(text: str) -> list[bytes]:
     """Words with A to Z in lower case, and the end of the text."""
     return [*text.encode().lower().split(), END]
 
 
-def windows(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of the texts' words with the five before it, nearest first, and how many each text has.
+def led_words(text: str) -> list[bytes]:
+    """The words of a text, each with the three bytes before it."""
+    row = START + b" ".join(words(text))
+    spaces = np.flatnonzero(np.frombuffer(row, np.uint8) == 32).tolist()
+    return [row[at + 1 - LEAD:end] for at, end in zip(spaces, [*spaces[1:], len(row)])]
+
+
+def windows(terms: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of the words in ``terms`` and of the spaces that close them with the seven before it.
 
-    The byte itself is in the lowest eight bits.
+    Also how many each word has.
+
+    The byte itself is in the lowest eight bits, that before it in the highest.
     """
-    rows = [b" ".join(text) for text in texts]
-    sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-    data = np.frombuffer(END * DEPTH + (END * DEPTH).join(rows), np.uint8)
-    out = data[DEPTH:].astype(np.int64)
+    rows = [term if term.endswith(END) else term + b" " for term in terms]
+    sizes = np.fromiter(map(len, rows), np.int64, len(rows)) - LEAD
+    data = np.frombuffer(BEFORE + BEFORE.join(rows), np.uint8).astype(np.uint64)
+    out = data[DEPTH:].copy()
     for back in range(1, DEPTH + 1):
-        out |= data[DEPTH - back:len(data) - back].astype(np.int64) << (8 * (DEPTH + 1 - back))
+        out |= data[DEPTH - back:len(data) - back] << np.uint64(8 * (DEPTH + 1 - back))
     own = np.repeat(np.arange(len(rows)) * DEPTH, sizes) + np.arange(sizes.sum())
-    return out[own], sizes
+    return out[own].view(np.int64), sizes
 
 
-def count_windows(documents: DataFrame) -> DataFrame:
-    """(window, n) over all texts of ``documents`` (doc_id, text)."""
+def count_windows(counts: DataFrame) -> DataFrame:
+    """(window, n, terms) for ``counts`` (term, n): how often each window occurs, and in how many distinct terms."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_slices(batches, SLICE_BYTES):
-            codes, distinct = pd.factorize(windows(list(map(words, texts)))[0])
-            yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(np.bincount(codes))], ["window", "n"])
+        for batch in batches:
+            found, sizes = windows(batch.column(0).to_pylist())
+            codes, distinct = pd.factorize(found)
+            n = np.bincount(codes, np.repeat(batch.column(1).to_numpy(), sizes), len(distinct))
+            yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(n.astype(np.int64)), pa.array(np.bincount(codes))],
+                                             ["window", "n", "terms"])
 
-    return (documents.select("doc_id", "text").mapInArrow(run, "window long, n long")
-            .groupBy("window").agg(F.sum("n").alias("n")))
+    return (counts.select("term", "n").mapInArrow(run, "window long, n long, terms long")
+            .groupBy("window").agg(F.sum("n").alias("n"), F.sum("terms").alias("terms")))
 
 
-class SuffixTree:
-    """Counts of the bytes after each retained context.
+def smoothed(n: np.ndarray, total: np.ndarray, kinds: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The probability of a byte that follows a context ``n`` times of ``total``, given that in the shorter one."""
+    return (n + kinds * shorter) / np.maximum(total + kinds, 1)
 
-    ``contexts`` and ``followers`` hold, for each depth, sorted keys and
-    their counts; a follower's key is its context and the byte after it.
-    """
 
-    def __init__(self, contexts: list[tuple[np.ndarray, np.ndarray]], followers: list[tuple[np.ndarray, np.ndarray]]):
-        self.contexts, self.followers = contexts, followers
-        self.kinds = [np.diff(np.append(np.searchsorted(keys >> 8, known), len(keys))).astype(float)
-                      for (known, _), (keys, _) in zip(contexts, followers)]
-
-    @staticmethod
-    def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which ``keys`` are known, and where."""
-        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-        found = np.flatnonzero(known[at] == keys)
-        return found, at[found]
-
-    def probabilities(self, window: np.ndarray) -> np.ndarray:
-        """The probability of each window's byte in the longest context retained."""
-        p = np.full(len(window), 1 / 256)
-        rest = np.arange(len(window))  # a context is retained only with all its shorter forms
-        for depth, ((contexts, totals), (followers, counts)) in enumerate(zip(self.contexts, self.followers)):
-            if not len(contexts):
-                break
-            context = window[rest] >> (8 * (DEPTH + 1 - depth))
-            known, at = self._find(contexts, context)
-            rest, kinds = rest[known], self.kinds[depth][at]
-            n = np.zeros(len(rest))
-            seen, place = self._find(followers, (context[known] << 8) | (window[rest] & 0xFF))
-            n[seen] = counts[place]
-            p[rest] = (n + kinds * p[rest]) / (totals[at] + kinds)
-        return p
-
-    def spelt(self, rows: list[list[bytes]]) -> np.ndarray:
-        """The log10 probability of each word of some texts, one after another, as the tree spells it."""
-        window, _ = windows(rows)
-        codes, distinct = pd.factorize(window)
-        order = np.argsort(distinct)
-        logs = np.empty(len(distinct))
-        logs[order] = np.log10(self.probabilities(distinct[order]))
-        sizes = np.fromiter((len(word) + 1 for row in rows for word in row), np.int64)  # a space closes each word
-        sizes[np.cumsum([len(row) for row in rows]) - 1] = 1
-        return np.add.reduceat(logs[codes], np.cumsum(sizes) - sizes)
-
-
-def fit(counts: DataFrame) -> SuffixTree:
-    """The tree for ``counts`` (window, n) of a corpus.
-
-    Counts are added up on the cluster; only contexts with the least share
-    reach the driver, a number that does not grow with the corpus.
-    """
-    size = counts.agg(F.sum("n")).first()[0] or 0
-    depths = [counts.select(F.lit(d).alias("depth"), F.shiftright("window", 8 * (DEPTH + 1 - d)).alias("context"),
-                            F.col("window").bitwiseAND(0xFF).alias("byte"), "n") for d in range(DEPTH + 1)]
-    every = depths[0]
-    for other in depths[1:]:
-        every = every.union(other)
-    summed = written(every.groupBy("depth", "context", "byte").agg(F.sum("n").alias("n")), "followers")
-    large = summed.groupBy("depth", "context").agg(F.sum("n").alias("total")).where(F.col("total") >= size * LEAST_SHARE)
-    return grow(summed.join(large, ["depth", "context"]).toArrow().to_pandas())
+def shallow(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte and the one after it, the smoothed probability of the second and its plain share."""
+    pairs = counted.groupBy(F.shiftrightunsigned("window", 56).alias("before"), F.col("window").bitwiseAND(255).alias("byte")).agg(
+        F.sum("n").alias("n"))
+    n = np.zeros((256, 256))
+    for before, byte, count in pairs.collect():  # 65,536 rows at most
+        n[before, byte] = count
+    alone, total = n.sum(axis=0), n.sum(axis=1, keepdims=True)
+    root = smoothed(alone, alone.sum(), (alone > 0).sum(), np.full(256, 1 / 256)) if alone.any() else np.full(256, 1 / 256)
+    kinds = (n > 0).sum(axis=1, keepdims=True)
+    return np.where(total > 0, smoothed(n, total, kinds, root), root), n / np.maximum(total, 1)
 
 
-def grow(found: pd.DataFrame) -> SuffixTree:
-    """The tree of those contexts in ``found`` that pass the tests of divergence.
+def probabilities(window: np.ndarray, n: np.ndarray, top: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The probability of the last byte of each window in the longest context that stays.
 
-    ``found`` has depth, context, byte, n and total, the sum of n over the bytes.
+    ``window`` is sorted, and holds all windows of the contexts of two bytes
+    that occur in it; ``top`` is what :func:`shallow` returns.
     """
+    window = window.view(np.uint64)
+    byte, before = (window & np.uint64(255)).astype(np.int64), (window >> np.uint64(56)).astype(np.int64)
+    p, share = (table[before, byte] for table in top)
     levels = []
-    for depth in range(DEPTH + 1):
-        rows = found[found.depth == depth]
-        rows = rows.assign(key=(rows.context.to_numpy(np.int64) << 8) | rows.byte.to_numpy(np.int64)).sort_values("key")
-        levels.append(rows)
-    retained = [set() for _ in levels]
-    for depth in range(DEPTH, 0, -1):
-        rows, shorter = levels[depth], levels[depth - 1]
-        parents = shorter.assign(p=shorter.n / shorter.total).set_index("key").p
-        parent = (rows.context.to_numpy(np.int64) >> 8 << 8) | rows.byte.to_numpy(np.int64)
-        gain = rows.n * np.log(rows.n / rows.total / parents.reindex(parent).to_numpy())
-        tested = pd.DataFrame({"context": rows.context, "total": rows.total, "gain": gain}).groupby("context").agg(
-            {"total": "first", "gain": "sum"})
-        differs = (tested.gain >= LEAST_GAIN) & (tested.gain >= LEAST_DIVERGENCE * tested.total)
-        retained[depth] |= set(tested.index[differs])
-        retained[depth - 1] |= {context >> 8 for context in retained[depth]}
-    contexts, followers = [], []
-    for depth, rows in enumerate(levels):
-        rows = rows if depth == 0 else rows[rows.context.isin(retained[depth])]
-        firsts = rows.drop_duplicates("context")
-        contexts.append((firsts.context.to_numpy(np.int64), firsts.total.to_numpy(float)))
-        followers.append((rows.key.to_numpy(np.int64), rows.n.to_numpy(float)))
-    return SuffixTree(contexts, followers)
-
-
-def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
-    """Scores ``documents`` (doc_id, text) by what ``training``, of the same form, holds.
+    for depth in range(2, DEPTH + 1):
+        context = window >> np.uint64(8 * (DEPTH + 1 - depth))
+        group = np.cumsum(np.append(False, context[1:] != context[:-1]))
+        codes, keys = pd.factorize(group << 8 | byte)
+        follows, owner = np.bincount(codes, n, len(keys)), keys >> 8
+        total, kinds = np.bincount(owner, follows), np.bincount(owner, follows > 0)
+        shorter, own = np.empty(len(keys)), follows / np.maximum(total, 1)[owner]
+        shorter[codes] = share
+        seen = follows > 0
+        gain = np.bincount(owner[seen], follows[seen] * np.log(own[seen] / shorter[seen]), len(total))
+        levels.append((group, follows[codes], total, kinds, (total >= LEAST_COUNT) & (gain >= LEAST_GAIN)))
+        share = own[codes]
+    stays = np.zeros(len(window), bool)
+    kept = []
+    for group, _, total, _, differs in reversed(levels):
+        stays = (differs | (np.bincount(group, stays, len(total)) > 0))[group]
+        kept.append(stays)
+    for (group, follows, total, kinds, _), stays in zip(levels, reversed(kept)):
+        p = np.where(stays, smoothed(follows, total[group], kinds[group], p), p)
+    return p
+
+
+def score_windows(counted: DataFrame) -> DataFrame:
+    """``counted`` windows (window, n, terms) with ``score``: the log10 probability of their last byte."""
+    top = counted.sparkSession.sparkContext.broadcast(shallow(counted))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def scored(rows: pa.Table) -> pa.RecordBatch:
+            p = probabilities(rows.column("window").to_numpy(), rows.column("n").to_numpy(), top.value)
+            return rows.append_column("score", pa.array(np.log10(p))).combine_chunks().to_batches()[0]
+
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= HELD_WINDOWS:
+                rows = pa.Table.from_batches(held)
+                pair = rows.column("window").to_numpy() >> 48
+                whole = int(np.searchsorted(pair, pair[-1]))  # the last pair of bytes may go on in the next batch
+                if whole:
+                    yield scored(rows.slice(0, whole))
+                held, size = rows.slice(whole).to_batches(), len(rows) - whole
+        if size:
+            yield scored(pa.Table.from_batches(held))
+
+    return (counted.repartition(F.shiftright("window", 48)).sortWithinPartitions("window")
+            .mapInArrow(run, "window long, n long, terms long, score double"))
+
+
+def spell(counts: DataFrame, scored: DataFrame) -> DataFrame:
+    """``counts`` (term, n) with ``score``: the log10 probability of each word, the sum over its windows."""
+    common = most_frequent(scored, ["window", "score"], FREQUENT_WINDOWS, by="terms").sort_by("window")
+    shared = counts.sparkSession.sparkContext.broadcast((common.column("window").to_numpy(), common.column("score").to_numpy()))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, scores = shared.value
+        row = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            found, sizes = windows(batch.column(0).to_pylist())
+            word = np.repeat(np.arange(len(batch)), sizes)
+            at = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
+            hit = known[at] == found if len(known) else np.zeros(len(found), bool)
+            ends = np.append(0, np.cumsum(np.bincount(word[~hit], minlength=len(batch))))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(range(row, row + len(batch)), pa.int64()), *batch.columns,
+                pa.array(np.bincount(word[hit], scores[at[hit]], len(batch)), pa.float64()),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found[~hit]))], ["row", "term", "n", "score", "rest"])
+            row += len(batch)
+
+    spelt = written(counts.select("term", "n").mapInArrow(run, "row long, term binary, n long, score double, rest array<long>"), "spelt")
+    rare = (spelt.select("row", F.explode("rest").alias("window")).join(scored.select("window", F.col("score").alias("more")), "window")
+            .groupBy("row").agg(F.sum("more").alias("more")))
+    return spelt.join(rare, "row", "left").select("term", "n", (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"))
+
+
+def score_documents(documents: DataFrame, learnt: Column) -> DataFrame:
+    """Scores ``documents`` (doc_id, text) by a model of those for which ``learnt`` holds.
 
     Returns a row per input row: doc_id, n_tokens (words and the end),
-    n_known (of them in the training texts), train_tokens, base_score (log10
-    probability by single words with add-one smoothing) and score (each word
-    by the mean of two probabilities: by itself, and as the suffix tree spells
-    it). NULL texts count as empty: only their end is scored. Without training
-    texts every byte is equally likely. Other columns are ignored.
+    n_known (of them in the learnt texts), train_tokens, base_score (log10
+    probability by single words with add-one smoothing) and score (that by the
+    suffix tree). NULL texts count as empty: only their end is scored. Where
+    nothing is learnt every byte is equally likely. Repeated rows are learnt and
+    scored each for itself; other columns are ignored.
     """
-    counts = written(count_terms(training, words), "words")
-    n, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    base = float(np.log10(n + distinct + 1))
-    tree = documents.sparkSession.sparkContext.broadcast(fit(written(count_windows(training), "windows")))
-    weights = counts.withColumn("weight", F.log10(F.col("n") + 1) - base)
-    sums = score_terms(documents, words, weights, -base, lambda rows: tree.value.spelt(rows))
-    return sums.select("doc_id", F.col("n_terms").alias("n_tokens"), "n_known", F.lit(n).cast("long").alias("train_tokens"),
-                       F.col("total").alias("base_score"), "score")
+    rows = documents.select("doc_id", "text", F.coalesce(learnt, F.lit(False)).alias("learnt"))
+    counts = written(count_terms(rows, led_words, "learnt"), "led-words")
+    word = F.substring("term", LEAD + 1, 1 << 30)
+    alone = written(counts.groupBy(word.alias("word")).agg(F.sum("n").alias("c")), "words")
+    n, distinct = alone.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
+    scored = written(score_windows(written(count_windows(counts), "windows")), "scored-windows")
+    spelt = spell(counts, scored).withColumn("word", word).join(alone, "word")
+    weights = written(spelt.select(
+        "term", "n", "score", (F.log10(F.col("c") + 1) - float(np.log10(n + distinct + 1))).alias("base_score"),
+        (F.col("c") > 0).cast("double").alias("n_known")), "word-scores")
+    sums = sum_over_terms(rows, led_words, weights, ["n_known", "base_score", "score"])
+    return sums.select("doc_id", F.col("n_terms").alias("n_tokens"), F.round("n_known").cast("long").alias("n_known"),
+                       F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str, folds: int = 7, held_out: int = 2) -> DataFrame:
@@ -186,7 +224,6 @@ def document_scores(spark: SparkSession, tables_dir: str, folds: int = 7, held_o
     The model learns from the documents whose id does not fall in fold
     ``held_out`` of ``folds``.
     """
-    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
-    scored = score_documents(documents, documents.where(fold != held_out))
+    scored = score_documents(read(spark, tables_dir, "documents"), fold != held_out)
     return scored.select("doc_id", (fold == held_out).alias("held_out"), *scored.columns[1:])

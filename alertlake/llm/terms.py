@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from .tables import text_slices, written
 
@@ -25,11 +26,13 @@ FREQUENT_TERMS = 200_000
 
 SLICE_BYTES = 4_000_000
 
-LOG2 = np.log10(2)
 
+def count_terms(documents: DataFrame, terms: Terms, counted: str | None = None) -> DataFrame:
+    """(term, n) over all texts of ``documents`` (doc_id, text).
 
-def count_terms(documents: DataFrame, terms: Terms) -> DataFrame:
-    """(term, n) over all texts of ``documents`` (doc_id, text)."""
+    Where the column ``counted`` is given and not true, a text only lists its
+    terms: one found nowhere else has an ``n`` of 0.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
 
@@ -37,137 +40,67 @@ def count_terms(documents: DataFrame, terms: Terms) -> DataFrame:
             return pa.RecordBatch.from_arrays(
                 [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["term", "n"])
 
-        for _, texts in text_slices(batches, SLICE_BYTES):
-            for text in texts:
-                counts.update(terms(text))
+        for batch, texts in text_slices(batches, SLICE_BYTES):
+            for text, counts_it in zip(texts, batch.column(2).to_pylist() if counted else repeat(True)):
+                counts.update(terms(text) if counts_it else dict.fromkeys(terms(text), 0))
             if len(counts) > HELD_TERMS:
                 yield rows()
                 counts.clear()
         yield rows()
 
-    return (documents.select("doc_id", "text").mapInArrow(run, "term binary, n long")
+    columns = ["doc_id", "text", *([counted] if counted else [])]
+    return (documents.select(*columns).mapInArrow(run, "term binary, n long")
             .groupBy("term").agg(F.sum("n").alias("n")))
 
 
-def frequent(weights: DataFrame, limit: int = FREQUENT_TERMS) -> dict[bytes, float]:
-    """The weights of the most frequent terms, ``limit`` at most."""
-    size = F.floor(F.log2("n") * 8)
-    sizes = sorted(weights.groupBy(size.alias("size")).count().collect(), reverse=True)
-    fit = np.cumsum([r["count"] for r in sizes]) <= limit
-    if not fit.any():
-        return {}
-    found = weights.where(size >= sizes[int(fit.sum()) - 1]["size"]).select("term", "weight").toArrow()
-    return dict(zip(found.column("term").to_pylist(), found.column("weight").to_pylist()))
+def most_frequent(table: DataFrame, columns: list[str], limit: int, by: str = "n") -> pa.Table:
+    """These ``columns`` of the rows with the largest ``by``, ``limit`` rows at most."""
+    size = F.floor(F.log2(F.greatest(by, F.lit(1))) * 8)
+    sizes = sorted(table.groupBy(size.alias("size")).count().collect(), reverse=True)
+    fit = int((np.cumsum([r["count"] for r in sizes]) <= limit).sum())
+    chosen = table.where(size >= sizes[fit - 1]["size"]) if fit else table.limit(0)
+    return chosen.select(*columns).toArrow()
 
 
-def sum_over_terms(documents: DataFrame, terms: Terms, weights: DataFrame, unknown: float = 0.0) -> DataFrame:
-    """Per row of ``documents`` (doc_id, text), the sum of the weights of its terms.
+def sum_over_terms(documents: DataFrame, terms: Terms, weights: DataFrame, columns: list[str]) -> DataFrame:
+    """Per row of ``documents`` (doc_id, text), the sums of some ``columns`` over its terms.
 
-    ``weights`` has term, n and weight; terms it lacks weigh ``unknown``.
-    Returns doc_id, n_bytes, n_terms, n_known and total.
+    ``weights`` has a row for every term: term, n and these columns, of doubles.
+    Returns doc_id, n_bytes, n_terms and the sums under the same names.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(frequent(weights))
+    common = most_frequent(weights, ["term", *columns], FREQUENT_TERMS)
+    numbers = {term: i for i, term in enumerate(common.column("term").to_pylist())}
+    shared = documents.sparkSession.sparkContext.broadcast((numbers, [common.column(c).to_numpy() for c in columns]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = shared.value
+        number, values = shared.value[0].get, shared.value[1]
         row = TaskContext.get().partitionId() << 40
         for batch, texts in text_slices(batches, SLICE_BYTES):
-            sums, rare, rare_n, ends = [], [], [], [0]
+            found, times, sizes, n_terms = [], [], [], []
             for text in texts:
-                total, known, n_terms = 0.0, 0, 0
-                for term, n in Counter(terms(text)).items():
-                    n_terms += n
-                    if (weight := common.get(term)) is None:
-                        rare.append(term)
-                        rare_n.append(n)
-                    else:
-                        known += n
-                        total += n * weight
-                ends.append(len(rare))
-                sums.append((len(text.encode()), n_terms, known, total))
-            n_bytes, n_terms, known, totals = zip(*sums)
-            rest = pa.StructArray.from_arrays([pa.array(rare, pa.binary()), pa.array(rare_n, pa.int64())], ["term", "times"])
-            yield pa.RecordBatch.from_arrays([
-                pa.array(range(row, row + len(texts)), pa.int64()), batch.column(0),
-                pa.array(n_bytes, pa.int64()), pa.array(n_terms, pa.int64()), pa.array(known, pa.int64()),
-                pa.array(totals, pa.float64()),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rest)],
-                ["row", "doc_id", "n_bytes", "n_terms", "n_known", "total", "rest"])
-            row += len(texts)
-
-    summed = written(documents.select("doc_id", "text").mapInArrow(
-        run, "row long, doc_id long, n_bytes long, n_terms long, n_known long, total double, "
-             "rest array<struct<term: binary, times: long>>"), "term-sums")
-    rare = (summed.select("row", F.inline("rest")).join(weights.select("term", "weight"), "term", "left")
-            .groupBy("row").agg(F.sum(F.when(F.col("weight").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"),
-                                F.sum(F.col("times") * F.coalesce("weight", F.lit(unknown))).alias("rare_total")))
-    return summed.drop("rest").join(rare, "row", "left").select(
-        "doc_id", "n_bytes", "n_terms",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        (F.col("total") + F.coalesce("rare_total", F.lit(0.0))).alias("total"))
-
-
-def log_mean(a: Column, b: Column) -> Column:
-    """The log10 of the mean of two probabilities, given by their log10."""
-    return F.greatest(a, b) + F.log10((F.pow(F.lit(10.0), -F.abs(a - b)) + 1) / 2)
-
-
-def score_terms(documents: DataFrame, terms: Terms, weights: DataFrame, unknown: float,
-                spell: Callable[[list[list[bytes]]], np.ndarray]) -> DataFrame:
-    """Per row of ``documents`` (doc_id, text), the sum of the weights of its terms.
-
-    ``weights`` has term, n and weight, a log10 probability; terms it lacks
-    weigh ``unknown``. ``spell`` gives a second one for each term of some
-    texts, by its place there. Returns doc_id, n_bytes, n_terms, n_known,
-    total and score, the sum of the log10 of the mean of both probabilities.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast(frequent(weights))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = shared.value
-        row = TaskContext.get().partitionId() << 40
-        for batch, texts in text_slices(batches, SLICE_BYTES):
-            rows = [terms(text) for text in texts]
-            tokens = [term for own in rows for term in own]
-            text_of = np.repeat(np.arange(len(rows)), [len(own) for own in rows])
-            spelt = spell(rows)
-            alone = np.fromiter((common.get(term, np.nan) for term in tokens), float, len(tokens))
-            known = ~np.isnan(alone)
-            both = np.logaddexp2(spelt[known] / LOG2, alone[known] / LOG2) * LOG2 + np.log10(0.5)
-            # The rarer terms of each text, with where they stand.
-            rare: dict[tuple[int, bytes], list[int]] = {}
-            for place in np.flatnonzero(~known).tolist():
-                rare.setdefault((int(text_of[place]), tokens[place]), []).append(place)
-            places = np.fromiter((place for own in rare.values() for place in own), np.int64)
-            times = np.fromiter(map(len, rare.values()), np.int64, len(rare))
-            ends = np.cumsum(np.bincount(np.fromiter((text for text, _ in rare), np.int64, len(rare)), minlength=len(rows)))
-
-            def lists(ends: np.ndarray, values: pa.Array) -> pa.Array:
-                return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), values)
-
-            def sums(values: np.ndarray | None = None) -> np.ndarray:
-                return np.bincount(text_of[known], values, len(rows))
-
-            rest = pa.StructArray.from_arrays([pa.array([term for _, term in rare], pa.binary()),
-                                               lists(np.cumsum(times), pa.array(spelt[places], pa.float64()))], ["term", "spelt"])
+                counts = Counter(terms(text))
+                found += counts
+                times += counts.values()
+                sizes.append(len(counts))
+                n_terms.append(counts.total())
+            at = np.fromiter(map(number, found, repeat(-1)), np.int64, len(found))
+            times, text_of = np.array(times, np.int64), np.repeat(np.arange(len(texts)), sizes)
+            known, rare = at >= 0, np.flatnonzero(at < 0)
+            sums = [np.bincount(text_of[known], value[at[known]] * times[known], len(texts)) for value in values]
+            ends = np.append(0, np.cumsum(np.bincount(text_of[rare], minlength=len(texts))))
+            rest = pa.StructArray.from_arrays([pa.array([found[i] for i in rare.tolist()], pa.binary()), pa.array(times[rare])],
+                                              ["term", "times"])
             yield pa.RecordBatch.from_arrays([
                 pa.array(range(row, row + len(texts)), pa.int64()), batch.column(0),
-                pa.array([len(text.encode()) for text in texts], pa.int64()), pa.array(map(len, rows), pa.int64()),
-                pa.array(sums(), pa.int64()), pa.array(sums(alone[known]), pa.float64()), pa.array(sums(both), pa.float64()),
-                lists(ends, rest)],
-                ["row", "doc_id", "n_bytes", "n_terms", "n_known", "total", "score", "rest"])
+                pa.array([len(text.encode()) for text in texts], pa.int64()), pa.array(n_terms, pa.int64()),
+                *[pa.array(total, pa.float64()) for total in sums], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rest)],
+                ["row", "doc_id", "n_bytes", "n_terms", *columns, "rest"])
             row += len(texts)
 
+    doubles = "".join(f"{c} double, " for c in columns)
     summed = written(documents.select("doc_id", "text").mapInArrow(
-        run, "row long, doc_id long, n_bytes long, n_terms long, n_known long, total double, score double, "
-             "rest array<struct<term: binary, spelt: array<double>>>"), "term-sums")
-    times, weight = F.size("spelt"), F.coalesce("weight", F.lit(unknown))
-    mixed = F.aggregate("spelt", F.lit(0.0), lambda total, spelt: total + log_mean(spelt, F.col("known_weight")))
-    rare = (summed.select("row", F.inline("rest")).join(weights.select("term", "weight"), "term", "left")
-            .withColumn("known_weight", weight).groupBy("row")
-            .agg(F.sum(F.when(F.col("weight").isNotNull(), times).otherwise(0)).alias("rare_known"),
-                 F.sum(times * F.col("known_weight")).alias("rare_total"), F.sum(mixed).alias("rare_score")))
-    added = lambda column, more, none: (F.col(column) + F.coalesce(more, F.lit(none))).alias(column)
+        run, f"row long, doc_id long, n_bytes long, n_terms long, {doubles}rest array<struct<term: binary, times: long>>"), "term-sums")
+    rare = (summed.select("row", F.inline("rest")).join(weights.select("term", *columns), "term")
+            .groupBy("row").agg(*[F.sum(F.col("times") * F.col(c)).alias(f"rare_{c}") for c in columns]))
     return summed.drop("rest").join(rare, "row", "left").select(
-        "doc_id", "n_bytes", "n_terms", added("n_known", "rare_known", 0), added("total", "rare_total", 0.0),
-        added("score", "rare_score", 0.0))
+        "doc_id", "n_bytes", "n_terms", *[(F.col(c) + F.coalesce(f"rare_{c}", F.lit(0.0))).alias(c) for c in columns])

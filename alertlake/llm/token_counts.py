@@ -56,12 +56,12 @@ def token_counts(documents: DataFrame, model: str, limit: int = 4096) -> DataFra
             texts = [term[1:].decode() for term in batch.column("term").to_pylist()]
             sizes = [len(ids) if text else 1 for text, ids in zip(texts, encode(texts, num_threads=1))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("term"), batch.column("n"), pa.array(sizes, pa.float64())], ["term", "n", "weight"])
+                [batch.column("term"), batch.column("n"), pa.array(sizes, pa.float64())], ["term", "n", "tokens"])
 
-    pieces = written(count_terms(documents, pre_tokens).mapInArrow(run, "term binary, n long, weight double"), "pieces")
-    return sum_over_terms(documents, pre_tokens, pieces).select(
-        "doc_id", "n_bytes", F.round("total").cast("long").alias("n_tokens"),
-        (F.round("total") > limit).alias("over_limit"))
+    pieces = written(count_terms(documents, pre_tokens).mapInArrow(run, "term binary, n long, tokens double"), "pieces")
+    return sum_over_terms(documents, pre_tokens, pieces, ["tokens"]).select(
+        "doc_id", "n_bytes", F.round("tokens").cast("long").alias("n_tokens"),
+        (F.round("tokens") > limit).alias("over_limit"))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:

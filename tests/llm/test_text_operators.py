@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -157,27 +158,77 @@ def test_token_counts_equal_the_library(documents, tokenizers):
 
 
 def test_scores_beat_single_words_on_unseen_text(documents):
-    training = documents.where("doc_id % 5 <> 0")
-    out = {r.doc_id: r for r in suffix_tree.score_documents(documents, training).collect()}
+    learnt = F.col("doc_id") % 5 != 0
+    training = documents.where(learnt)
+    out = {r.doc_id: r for r in suffix_tree.score_documents(documents, learnt).collect()}
     counts = Counter(w for i, t in texts_of(training).items() for w in suffix_tree.words(t))
     total = sum(counts.values()) + len(counts) + 1
     for doc_id, text in texts_of(documents).items():
         base = sum(np.log10((counts[w] + 1) / total) for w in suffix_tree.words(text))
         assert out[doc_id].base_score == pytest.approx(base)
         assert out[doc_id].n_known == sum(w in counts for w in suffix_tree.words(text))
-    unseen = [out[i] for i in out if i % 5 == 0]
+        assert out[doc_id].train_tokens == sum(counts.values())
+    # The text that is one word of 5000 letters is less likely than other unseen words.
+    unseen = [out[i] for i in out if i % 5 == 0 and i != ODD_TEXTS.index("x" * 5000)]
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
-    assert suffix_tree.score_documents(documents, documents.limit(0)).where("score < 0").count() == len(out)
-
-
-def test_scores_do_not_depend_on_which_words_are_sent_to_every_task(documents, monkeypatch):
-    training = documents.where("doc_id % 5 <> 0")
-    scores = lambda: {r.doc_id: (r.n_known, r.base_score, r.score) for r in suffix_tree.score_documents(documents, training).collect()}
-    want = scores()
-    monkeypatch.setattr(terms, "frequent", lambda weights: {})
-    got = scores()
-    assert got.keys() == want.keys()
-    assert all(got[i] == pytest.approx(want[i]) for i in want)
+    nothing = suffix_tree.score_documents(documents, F.lit(None).cast("boolean")).collect()
+    assert all(r.score == pytest.approx(-sum(len(w) + 1 for w in suffix_tree.words(texts_of(documents)[r.doc_id])[:-1]) * np.log10(256)
+                                        - np.log10(256)) for r in nothing)
+    assert suffix_tree.score_documents(documents.limit(0), learnt).count() == 0
+
+
+def plain_tree(texts: list[str]):
+    """A suffix tree as nested counts: the probability of a byte after all bytes before it."""
+    counts: dict[bytes, Counter] = {}
+
+    def contexts(text):
+        row = suffix_tree.START + b" ".join(suffix_tree.words(text))
+        begin = suffix_tree.LEAD
+        for i in range(begin, len(row)):
+            word = row.rfind(b" ", 0, i) + 1  # contexts reach two bytes beyond the space before the word
+            yield row[max(word - suffix_tree.LEAD, i - suffix_tree.DEPTH):i], row[i]
+
+    for text in texts:
+        for context, byte in contexts(text):
+            for at in range(len(context) + 1):
+                counts.setdefault(context[at:], Counter())[byte] += 1
+
+    def differs(context):
+        own, shorter = counts[context], counts[context[1:]]
+        gain = sum(n * np.log(n / own.total() / (shorter[b] / shorter.total())) for b, n in own.items())
+        return own.total() >= suffix_tree.LEAST_COUNT and gain >= suffix_tree.LEAST_GAIN
+
+    stays = {context[at:] for context in counts if len(context) < 2 or differs(context) for at in range(len(context) + 1)}
+
+    def probability(context, byte):
+        p = 1 / 256
+        for at in range(len(context), -1, -1):
+            if context[at:] in stays:
+                own = counts[context[at:]]
+                p = (own[byte] + len(own) * p) / (own.total() + len(own))
+        return p
+
+    return lambda text: sum(np.log10(probability(*step)) for step in contexts(text))
+
+
+def test_scores_equal_a_plain_suffix_tree(spark, monkeypatch):
+    rng = random.Random(12)
+    texts = [" ".join("".join(rng.choices("abé", (6, 3, 1), k=rng.randrange(1, 9))) for _ in range(rng.randrange(40))) for _ in range(60)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    want = plain_tree(texts[:40])
+    for frequent in (suffix_tree.FREQUENT_WINDOWS, 0):
+        monkeypatch.setattr(suffix_tree, "FREQUENT_WINDOWS", frequent)
+        monkeypatch.setattr(terms, "FREQUENT_TERMS", frequent)
+        for row in suffix_tree.score_documents(docs, F.col("doc_id") < 40).collect():
+            assert row.score == pytest.approx(want(texts[row.doc_id])), texts[row.doc_id]
+
+
+def test_all_texts_together_have_a_probability_of_one_at_most(spark):
+    known = ["a", "a a", "b", "a b", "ab"] * 20
+    short = [" ".join(words) for n in range(4) for words in itertools.product(("a", "b", "ab", "ba", "aa", "bb", "c"), repeat=n)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(known + short)], "doc_id long, text string")
+    scores = suffix_tree.score_documents(docs, F.col("doc_id") < len(known)).where(F.col("doc_id") >= len(known))
+    assert 0.5 < scores.agg(F.sum(F.pow(F.lit(10.0), "score"))).first()[0] <= 1
 
 
 def test_near_duplicates_equal_all_pairs(documents):

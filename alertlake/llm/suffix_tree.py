@@ -7,11 +7,12 @@ longer one that ends with it stays. A byte is scored in the longest context
 that stayed, smoothed by the shorter ones: the more kinds of bytes follow a
 context, the more these count.
 
-Contexts reach back over the word and the last two bytes of the word before it.
-So each distinct word behind each such ending is spelt once, and a text adds up
-its words. All bytes that may follow a context share a probability of 1, and so
-do all texts together. The tree is never in one place: contexts with the same
-two last bytes meet in one task, with all windows of text that end in them.
+Contexts reach back to the space before the word. For its first three bytes
+they go on to the last two bytes of the word before. So a text adds up the
+heads of its words, each spelt once for each such ending, and the rest of each
+distinct word. All bytes that may follow a context share a probability of 1,
+and so do all texts together. The tree is never in one place: contexts with the
+same two last bytes meet in one task, with all windows of text that end in them.
 """
 
 from __future__ import annotations
@@ -40,10 +41,10 @@ HELD_WINDOWS = 500_000
 
 END = b"\n"
 
-# How many bytes before a word count: the last two of the word before it, and the space.
-LEAD = 3
+# The bytes of a word that depend on the word before it, and what stands before the first word.
+HEAD = 3
 START = b"\0" + END + b" "
-BEFORE = b"\0" * (DEPTH - LEAD)
+BEFORE = b"\0" * DEPTH
 
 
 def words(text: str) -> list[bytes]:
@@ -51,28 +52,36 @@ def words(text: str) -> list[bytes]:
     return [*text.encode().lower().split(), END]
 
 
-def led_words(text: str) -> list[bytes]:
-    """The words of a text, each with the three bytes before it."""
-    row = START + b" ".join(words(text))
-    spaces = np.flatnonzero(np.frombuffer(row, np.uint8) == 32).tolist()
-    return [row[at + 1 - LEAD:end] for at, end in zip(spaces, [*spaces[1:], len(row)])]
+def words_and_heads(text: str) -> list[bytes]:
+    """The words of a text and, for each, its first bytes after the last two of the word before it and the space.
 
+    The space that closes a short word is part of its head. Only heads hold spaces.
+    """
+    found = words(text)
+    row = START + b" ".join(found)
+    spaces = np.flatnonzero(np.frombuffer(row, np.uint8) == 32)
+    ends = np.minimum(spaces + 1 + HEAD, np.append(spaces[1:] + 1, len(row)))
+    return found + [row[at:end] for at, end in zip((spaces - 2).tolist(), ends.tolist())]
 
-def windows(terms: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of the words in ``terms`` and of the spaces that close them with the seven before it.
 
-    Also how many each word has.
+def windows(terms: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte that the ``terms`` stand for with the seven before it, and how many each term has.
 
-    The byte itself is in the lowest eight bits, that before it in the highest.
+    A head stands for its bytes of the word, a word for its later ones and the
+    space that closes it. The byte itself is in the lowest eight bits, that
+    before it in the highest.
     """
-    rows = [term if term.endswith(END) else term + b" " for term in terms]
-    sizes = np.fromiter(map(len, rows), np.int64, len(rows)) - LEAD
+    rows = [term if b" " in term else b" " + term + b" " for term in terms]
+    first = np.fromiter((3 if b" " in term else 1 + HEAD for term in terms), np.int64, len(terms))
+    sizes = np.fromiter(map(len, rows), np.int64, len(rows))
     data = np.frombuffer(BEFORE + BEFORE.join(rows), np.uint8).astype(np.uint64)
-    out = data[DEPTH:].copy()
+    begins = np.cumsum(sizes + DEPTH) - sizes
+    counts = np.maximum(sizes - first, 0)
+    own = np.repeat(begins + first - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+    out = data[own]
     for back in range(1, DEPTH + 1):
-        out |= data[DEPTH - back:len(data) - back] << np.uint64(8 * (DEPTH + 1 - back))
-    own = np.repeat(np.arange(len(rows)) * DEPTH, sizes) + np.arange(sizes.sum())
-    return out[own].view(np.int64), sizes
+        out |= data[own - back] << np.uint64(8 * (DEPTH + 1 - back))
+    return out.view(np.int64), counts
 
 
 def count_windows(counts: DataFrame) -> DataFrame:
@@ -204,17 +213,17 @@ def score_documents(documents: DataFrame, learnt: Column) -> DataFrame:
     scored each for itself; other columns are ignored.
     """
     rows = documents.select("doc_id", "text", F.coalesce(learnt, F.lit(False)).alias("learnt"))
-    counts = written(count_terms(rows, led_words, "learnt"), "led-words")
-    word = F.substring("term", LEAD + 1, 1 << 30)
-    alone = written(counts.groupBy(word.alias("word")).agg(F.sum("n").alias("c")), "words")
-    n, distinct = alone.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
+    counts = written(count_terms(rows, words_and_heads, "learnt"), "words")
+    is_word = F.instr(F.col("term").cast("string"), " ") == 0
+    n, distinct = counts.where(is_word).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     scored = written(score_windows(written(count_windows(counts), "windows")), "scored-windows")
-    spelt = spell(counts, scored).withColumn("word", word).join(alone, "word")
-    weights = written(spelt.select(
-        "term", "n", "score", (F.log10(F.col("c") + 1) - float(np.log10(n + distinct + 1))).alias("base_score"),
-        (F.col("c") > 0).cast("double").alias("n_known")), "word-scores")
-    sums = sum_over_terms(rows, led_words, weights, ["n_known", "base_score", "score"])
-    return sums.select("doc_id", F.col("n_terms").alias("n_tokens"), F.round("n_known").cast("long").alias("n_known"),
+    of_word = lambda value: F.when(is_word, value).otherwise(0.0)
+    weights = written(spell(counts, scored).select(
+        "term", "n", "score", of_word(F.log10(F.col("n") + 1) - float(np.log10(n + distinct + 1))).alias("base_score"),
+        of_word((F.col("n") > 0).cast("double")).alias("n_known")), "word-scores")
+    sums = sum_over_terms(rows, words_and_heads, weights, ["n_known", "base_score", "score"])
+    n_tokens = (F.col("n_terms") / 2).cast("long")  # each word has one head
+    return sums.select("doc_id", n_tokens.alias("n_tokens"), F.round("n_known").cast("long").alias("n_known"),
                        F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")
 
 

@@ -168,8 +168,8 @@ def test_scores_beat_single_words_on_unseen_text(documents):
         assert out[doc_id].base_score == pytest.approx(base)
         assert out[doc_id].n_known == sum(w in counts for w in suffix_tree.words(text))
         assert out[doc_id].train_tokens == sum(counts.values())
-    # The text that is one word of 5000 letters is less likely than other unseen words.
-    unseen = [out[i] for i in out if i % 5 == 0 and i != ODD_TEXTS.index("x" * 5000)]
+    # Odd texts are made of bytes that the others lack, which a true probability makes dear.
+    unseen = [out[i] for i in out if i % 5 == 0 and i >= len(ODD_TEXTS)]
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
     nothing = suffix_tree.score_documents(documents, F.lit(None).cast("boolean")).collect()
     assert all(r.score == pytest.approx(-sum(len(w) + 1 for w in suffix_tree.words(texts_of(documents)[r.doc_id])[:-1]) * np.log10(256)
@@ -183,10 +183,11 @@ def plain_tree(texts: list[str]):
 
     def contexts(text):
         row = suffix_tree.START + b" ".join(suffix_tree.words(text))
-        begin = suffix_tree.LEAD
-        for i in range(begin, len(row)):
-            word = row.rfind(b" ", 0, i) + 1  # contexts reach two bytes beyond the space before the word
-            yield row[max(word - suffix_tree.LEAD, i - suffix_tree.DEPTH):i], row[i]
+        for i in range(len(suffix_tree.START), len(row)):
+            space = row.rfind(b" ", 0, i)
+            # Contexts end at the space before the word, or two bytes further back for its first three bytes.
+            reach = space - 2 if i <= space + suffix_tree.HEAD else space
+            yield row[max(reach, i - suffix_tree.DEPTH):i], row[i]
 
     for text in texts:
         for context, byte in contexts(text):

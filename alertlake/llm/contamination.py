@@ -20,10 +20,20 @@ from ..sources.tables import read
 from .byte_tokens import mixed
 from .tables import text_slices
 
-Q = 8
 FILTER_BITS = 22
 SLICE_CHARS = 1_000_000
 
+# Pairs of equal q-grams that are compared at a time. Repetitive texts have very many.
+PAIRS = 2_000_000
+
+# Shared places from which alignments are made at a time.
+ALIGNED = 20_000
+
+
+def gram_size(length: int) -> int:
+    """The ``q`` for a benchmark text of so many characters: short enough that its edits leave a q-gram whole."""
+    return 8 if length >= 32 else 4 if length >= 4 else 1
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -64,30 +74,28 @@ def normalized(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return chars[places], places, np.searchsorted(places, np.append(0, ends))
 
 
-def grams(chars: np.ndarray) -> np.ndarray:
-    """A hash of the ``Q`` characters from each place on."""
+def grams(chars: np.ndarray, q: int) -> np.ndarray:
+    """A hash of the ``q`` characters from each place on; ``q`` is a power of two."""
     out = chars.astype(np.uint64)
     factor, width = 0x9E3779B97F4A7C15, 1
-    while width < Q:
+    while width < q:
         out = out[:-width] * np.uint64(pow(factor, width, 2**64)) + out[width:] if len(out) > width else out[:0]
         width *= 2
     return mixed(out)
 
 
 class Benchmark:
-    """Benchmark items one after another, and an index of their q-grams."""
+    """Benchmark items (id and characters) one after another, and an index of their q-grams."""
 
-    def __init__(self, items: list[tuple[int, str]], matching: Matching):
-        known = [(item, np.trim_zeros(normalized([text])[0])) for item, text in items]
-        known = [(item, chars) for item, chars in known if len(chars) >= Q]
-        self.items, self.window = [item for item, _ in known], matching.window
+    def __init__(self, known: list[tuple[int, np.ndarray]], matching: Matching, q: int = 8):
+        self.items, self.window, self.q = [item for item, _ in known], matching.window, q
         self.chars = np.concatenate([np.zeros(0, np.uint32), *[chars for _, chars in known]]).astype(np.int32)
         lengths = np.array([len(chars) for _, chars in known], np.int64)
         self.bounds = np.append(0, np.cumsum(lengths))
         self.sizes = np.minimum(lengths, matching.window)
         self.budgets = (self.sizes * matching.edits).astype(np.int64)
-        # One edit spoils at most Q of the q-grams of a passage.
-        self.least = np.maximum(1, self.sizes - Q + 1 - Q * self.budgets)
+        # One edit spoils at most q of the q-grams of a passage.
+        self.least = np.maximum(1, self.sizes - q + 1 - q * self.budgets)
         self.slack = int(self.budgets.max(initial=0))
         self.step = 2 * self.slack + 8
 
@@ -98,28 +106,41 @@ class Benchmark:
     @cached_property
     def index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Filter bits, the sorted q-grams, and the place of each."""
-        hashes = grams(self.chars)
+        hashes = grams(self.chars, self.q)
         place = np.arange(len(hashes))
-        place = place[place + Q <= self.bounds[self.item_at(place) + 1]]
+        place = place[place + self.q <= self.bounds[self.item_at(place) + 1]]
         place = place[np.argsort(hashes[place], kind="stable")]
         bits = np.zeros(1 << FILTER_BITS, bool)
         bits[hashes[place] >> np.uint64(64 - FILTER_BITS)] = True
         return bits, hashes[place], place
 
-    def regions(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def regions(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Where stretches begin that items and ``chars`` share, in both, if enough q-grams meet around them.
 
+        ``chars`` are worked through in parts that overlap by the length of a
+        passage, so that the pairs of equal q-grams held at once stay few.
+        """
+        bits, known, _ = self.index
+        hashes = grams(chars, self.q)
+        at = np.flatnonzero(bits[hashes >> np.uint64(64 - FILTER_BITS)])
+        first = np.searchsorted(known, hashes[at], "left")
+        count = np.searchsorted(known, hashes[at], "right") - first
+        at, first, count = at[count > 0], first[count > 0], count[count > 0]
+        pairs, passage, begin, end = np.cumsum(count), self.window + self.slack + self.q, 0, 0
+        while end < len(at):
+            end = int(max(np.searchsorted(pairs, pairs[begin] + PAIRS), np.searchsorted(at, at[begin] + 2 * passage, "right")))
+            yield self._regions(at[begin:end], first[begin:end], count[begin:end])
+            begin = int(np.searchsorted(at, at[min(end, len(at)) - 1] - passage))
+
+    def _regions(self, at: np.ndarray, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The regions around q-grams at places ``at``, each of which items hold ``count`` times.
+
         Those of a passage lie in one band of diagonals: band ``b`` starts at
         diagonal ``b * step`` and overlaps the next one by the largest edit
         budget. A stretch longer than a passage is listed again after each
         passage's length.
         """
-        bits, known, place_of = self.index
-        hashes = grams(chars)
-        at = np.flatnonzero(bits[hashes >> np.uint64(64 - FILTER_BITS)])
-        first = np.searchsorted(known, hashes[at], "left")
-        count = np.searchsorted(known, hashes[at], "right") - first
-        place = place_of[np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        place = self.index[2][np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())]
         at = np.repeat(at, count)
         diagonal = at - place + len(self.chars)
         also = np.flatnonzero(diagonal % self.step <= self.slack)
@@ -133,13 +154,13 @@ class Benchmark:
         last = np.arange(len(hit)) + self.least[item] - 1
         begins = np.flatnonzero(last < len(hit))
         ends = last[begins]
-        enough = (keys[ends] - keys[begins] <= self.sizes[item[begins]] - Q) & (item[ends] == item[begins])
+        enough = (keys[ends] - keys[begins] <= self.sizes[item[begins]] - self.q) & (item[ends] == item[begins])
         change = np.bincount(begins[enough], minlength=len(hit) + 1) - np.bincount(ends[enough] + 1, minlength=len(hit) + 1)
         hit = np.unique(hit[np.cumsum(change)[:-1] > 0])
         hit = hit[np.lexsort((place[hit], diagonal[hit]))]
         place, at = place[hit], at[hit]
         fresh = np.ones(len(hit), bool)
-        fresh[1:] = (np.diff(place) != 1) | (np.diff(at) != 1)
+        fresh[1:] = (np.diff(place) != 1) | (np.diff(at) != 1) | (np.diff(self.item_at(place)) != 0)
         run = np.flatnonzero(fresh)
         along = np.arange(len(hit)) - np.repeat(run, np.diff(np.append(run, len(hit))))
         chosen = along % self.window == 0
@@ -181,6 +202,10 @@ class Benchmark:
 
         Without a passage the edits are more than any budget.
         """
+        if len(place) > ALIGNED:
+            cuts = range(ALIGNED, len(place), ALIGNED)
+            parts = zip(*(np.split(a, cuts) for a in (place, at, low, high)))
+            return tuple(map(np.concatenate, zip(*(self.passages(chars, *part) for part in parts))))
         before, after = (self._reach(chars, place, at, low, high, way) for way in (-1, 1))
         sizes = self.sizes[self.item_at(place)]
         edits, begin, end = np.full(len(place), self.slack + 1), place.copy(), place.copy()
@@ -198,7 +223,7 @@ class Benchmark:
         return self.passages(chars, place, at, np.zeros_like(at), np.full_like(at, len(chars)))[0]
 
 
-def covered(stretches: list[tuple[int, int]]) -> int:
+def covered(stretches: set[tuple[int, int]]) -> int:
     """How many places lie in one of the stretches or more."""
     total = reached = 0
     for begin, end in sorted(stretches):
@@ -208,16 +233,19 @@ def covered(stretches: list[tuple[int, int]]) -> int:
 
 
 def blocks(benchmark: DataFrame, matching: Matching) -> Iterator[Benchmark]:
-    """The benchmark (item_id, text) in blocks of bounded size."""
-    items, size = [], 0
+    """The benchmark (item_id, text) in blocks of bounded size, each of items with one size of q-grams."""
+    held: dict[int, list] = {}
     for item, text in benchmark.where("text IS NOT NULL").select("item_id", "text").toLocalIterator():
-        items.append((item, text))
-        size += len(text)
-        if size > matching.block_chars:
-            yield Benchmark(items, matching)
-            items, size = [], 0
-    if items:
-        yield Benchmark(items, matching)
+        chars = np.trim_zeros(normalized([text])[0])
+        if not len(chars):
+            continue
+        q = gram_size(min(len(chars), matching.window))
+        own = held.setdefault(q, [])
+        own.append((item, chars))
+        if sum(len(chars) for _, chars in own) > matching.block_chars:
+            yield Benchmark(held.pop(q), matching, q)
+    for q, own in held.items():
+        yield Benchmark(own, matching, q)
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, matching: Matching | None = None) -> DataFrame:
@@ -227,9 +255,10 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, matching: Matc
     times a passage's length was found of the item), edits (the fewest in one
     passage) and start (about where the first begins, in code points). Every
     passage of the item with the length of a window counts. Case and marks make
-    no difference. Texts with fewer than eight letters, digits and gaps match
-    nothing, nor do NULL ones; repeated rows and NULL ids are kept. A large
-    benchmark is taken in blocks, with one pass over the documents for each.
+    no difference. Texts without letters and digits match nothing, nor do NULL
+    ones; repeated rows and NULL ids are kept. A large benchmark is taken in
+    blocks, with one pass over the documents for each, and so are its items of
+    less than 32 characters.
     """
     matching = matching or Matching()
     schema = "doc_id long, item_id long, windows long, edits long, start long"
@@ -241,17 +270,17 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, matching: Matc
             known = shared.value
             for batch, texts in text_slices(batches, SLICE_CHARS):
                 chars, places, bounds = normalized(texts)
-                place, at = known.regions(chars)
-                row = np.searchsorted(bounds, at, "right") - 1
-                edits, begin, end = known.passages(chars, place, at, bounds[row], bounds[row + 1])
-                item = known.item_at(place)
-                starts = np.maximum(at - place + begin, bounds[row])
-                fine = edits <= known.budgets[item]
                 found: dict[tuple[int, int], list] = {}
-                for r, i, e, s, *stretch in zip(*(c[fine].tolist() for c in (row, item, edits, starts, begin, end))):
-                    hit = found.setdefault((r, known.items[i]), [[], int(known.sizes[i]), e, s])
-                    hit[0].append(stretch)
-                    hit[2:] = min(hit[2], e), min(hit[3], s)
+                for place, at in known.regions(chars):
+                    row = np.searchsorted(bounds, at, "right") - 1
+                    edits, begin, end = known.passages(chars, place, at, bounds[row], bounds[row + 1])
+                    item = known.item_at(place)
+                    starts = np.maximum(at - place + begin, bounds[row])
+                    fine = edits <= known.budgets[item]
+                    for r, i, e, s, *stretch in zip(*(c[fine].tolist() for c in (row, item, edits, starts, begin, end))):
+                        hit = found.setdefault((r, known.items[i]), [set(), int(known.sizes[i]), e, s])
+                        hit[0].add(tuple(stretch))
+                        hit[2:] = min(hit[2], e), min(hit[3], s)
                 ids = batch.column(0).to_pylist()
                 out = [(ids[r], item_id, covered(stretches) // size, e, int(places[s] - places[bounds[r]]))
                        for (r, item_id), (stretches, size, e, s) in found.items()]

@@ -11,7 +11,9 @@ from __future__ import annotations
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
+from ..session import fresh_dir
 from ..sources.tables import read
 
 # Slots of the lookup table: a prime, and over a hundred times the usual number of shards.
@@ -64,13 +66,23 @@ def place(rows: DataFrame, keys: list[str], shards: list[str], size: int = TABLE
     is broadcast: it has ``size`` rows, however many rows are placed.
     """
     slots = F.broadcast(slot_table(rows.sparkSession, shards, size))
-    kept = rows.drop("slot", "shard")
-    return (kept.withColumn("slot", F.pmod(F.xxhash64(*keys), F.lit(size)))
-            .join(slots, "slot").select(*kept.columns, "slot", "shard"))
+    kept = [F.col(f"`{c}`") for c in rows.columns if c not in ("slot", "shard")]
+    placed = rows.select(*kept, F.pmod(F.xxhash64(*keys), F.lit(size)).alias("slot"))
+    return placed.join(slots, "slot").select(*kept, "slot", "shard")
 
 
-def document_shards(spark: SparkSession, tables_dir: str, n_shards: int = 256) -> DataFrame:
-    """Which of ``n_shards`` shards does each document belong to?"""
-    shards = [f"shard-{i:05d}" for i in range(n_shards)]
-    documents = read(spark, tables_dir, "documents").select("doc_id")
-    return place(documents, ["doc_id"], shards)
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Writes ``placed`` rows to the new ``folder``, one folder ``shard=<name>`` each.
+
+    Small shards are written as one file; large ones are divided over tasks.
+    """
+    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
+
+
+def document_shards(spark: SparkSession, tables_dir: str, n_shards: int = 256, folder: str | None = None) -> DataFrame:
+    """Writes all documents by shard and tells, from what was written, which of ``n_shards`` shards holds each."""
+    folder = folder or fresh_dir(spark, "shards")
+    documents = read(spark, tables_dir, "documents")
+    write_shards(place(documents, ["doc_id"], [f"shard-{i:05d}" for i in range(n_shards)]), folder)
+    stored = StructType([*documents.schema.fields]).add("slot", "long").add("shard", "string")
+    return spark.read.schema(stored).parquet(folder).select("doc_id", "slot", "shard")

@@ -52,19 +52,13 @@ def covered_words(places: Column) -> Column:
         lambda done: done["words"])
 
 
-# Word positions take so many bits beside the hash of a window when windows are sorted.
-PLACE_BITS = 24
-
-
 def with_statistics(rows: DataFrame, rules: QualityRules) -> DataFrame:
     """``rows`` with plain statistics of ``text`` and whether they fail the limits.
 
     Each step is a column of its own, so that none is computed twice.
     """
-    low = (1 << PLACE_BITS) - 1
-    # Equal windows are neighbours once sorted; whole hashes decide whether neighbours are equal.
-    same = lambda x, y: F.coalesce(
-        F.get("windows", x.bitwiseAND(low).cast("int")) == F.get("windows", y.bitwiseAND(low).cast("int")), F.lit(False))
+    # Equal windows are neighbours once sorted by their hash.
+    same = lambda x, y: F.coalesce(x["window"] == y["window"], F.lit(False))
     repeated = F.filter("ordered", lambda w, i: same(w, F.get("ordered", i - 1)) | same(w, F.get("ordered", i + 1)))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return (rows
@@ -73,8 +67,8 @@ def with_statistics(rows: DataFrame, rules: QualityRules) -> DataFrame:
             .withColumn("pairs", following(F.col("words")))
             .withColumn("windows", following(F.col("pairs")))
             .withColumn("windows", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.col("windows")))
-            .withColumn("ordered", F.sort_array(F.transform("windows", lambda h, i: h.bitwiseAND(~low).bitwiseOR(i.cast("long")))))
-            .withColumn("places", F.sort_array(F.transform(repeated, lambda w: w.bitwiseAND(low).cast("int"))))
+            .withColumn("ordered", F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("window"), i.alias("place")))))
+            .withColumn("places", F.sort_array(F.transform(repeated, lambda w: w["place"])))
             .select(*rows.columns,
                     F.size("words").cast("long").alias("n_words"),
                     F.length(F.array_join("words", "")).cast("long").alias("word_chars"),

@@ -23,9 +23,9 @@ from ..sources.tables import read
 from .byte_tokens import mixed, slices, word_tokenizer
 from .tables import written
 
-# Numbers reserved for the sequences: so many for each input partition.
-PARTITIONS = 1_000_000
-PER_PARTITION = 10_000_000
+# Numbers reserved for the sequences: so many for each input partition. Beyond them the job fails.
+PARTITIONS = 1 << 24
+PER_PARTITION = 1 << 36
 
 TOKEN = np.dtype("<u2")
 
@@ -36,6 +36,8 @@ def permute(numbers: np.ndarray, size: int, key: int, rounds: int = 6) -> np.nda
     A Feistel network permutes the next power of four; numbers that land
     beyond ``size`` are sent on until they fall within it.
     """
+    if len(numbers) and not 0 <= int(np.min(numbers)) <= int(np.max(numbers)) < size:
+        raise ValueError(f"numbers to permute must lie in 0 .. {size - 1}")
     half = np.uint64(max(1, ((size - 1).bit_length() + 1) // 2))
     mask = (np.uint64(1) << half) - np.uint64(1)
     keys = mixed(np.arange(1, rounds + 1, dtype=np.uint64) * np.uint64(2 * key + 1))
@@ -56,7 +58,9 @@ def sequences(documents: DataFrame, tokenizer: str, end_of_text: int, length: in
 
     Returns place, tokens (little-endian unsigned 16-bit ids), n_tokens (below
     ``length`` only where a partition ends; the rest is padding) and doc_ids
-    (whose tokens it holds). Each document is closed by ``end_of_text``.
+    (whose tokens it holds). Each document is closed by ``end_of_text``. NULL and
+    empty texts are that token alone; repeated rows and NULL ids are kept, an
+    empty table gives no sequence, and other columns are ignored.
     """
     if end_of_text > np.iinfo(TOKEN).max:
         raise ValueError("ids beyond 65,535 do not fit the token files")
@@ -68,6 +72,8 @@ def sequences(documents: DataFrame, tokenizer: str, end_of_text: int, length: in
 
         def rows(tokens: np.ndarray, count: int) -> pa.RecordBatch:
             nonlocal number
+            if number % PER_PARTITION + count > PER_PARTITION:
+                raise ValueError("a partition holds more sequences than there are numbers for it")
             places = permute(np.arange(number, number + count), PARTITIONS * PER_PARTITION, key)
             number += count
             padded = np.full(count * length, end_of_text, TOKEN)
@@ -134,7 +140,7 @@ def write_shards(ordered: DataFrame, folder: str, n_shards: int) -> DataFrame:
                     ["shard", "record", "n_tokens", "doc_ids"])
         store.move(unfinished, name)
 
-    placed = (ordered.withColumn("shard", F.floor(F.col("place") / width).cast("int"))
+    placed = (ordered.withColumn("shard", F.expr(f"CAST(place DIV {width} AS INT)"))
               .repartitionById(n_shards, F.col("shard")).sortWithinPartitions("place"))
     index = written(placed.mapInArrow(run, "shard int, record long, n_tokens long, doc_ids array<long>"), "index")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)

@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -83,10 +84,35 @@ def test_shards_are_even_and_stable(spark):
     rows = spark.createDataFrame([(None, "x"), (1, "y"), (1, "y"), (2, "z")], "id long, shard string")
     placed = sharding.place(rows, ["id"], shards, 1009).collect()
     assert len(placed) == 4 and len({r.shard for r in placed if r.id == 1}) == 1
+    assert len({r.shard for r in sharding.place(rows, ["shard"], shards, 1009).collect()}) > 1  # a key that the result replaces
     with pytest.raises(ValueError):
         sharding.fill_slots(["a", "a"])
 
 
+def plain_slots(shards: list[str], size: int) -> list[str]:
+    """The lookup table, filled turn by turn from each shard's full list of preferences."""
+    prefer = {}
+    for shard in shards:
+        offset, skip = (zlib.crc32(f"{word} {shard}".encode()) for word in ("offset", "skip"))
+        prefer[shard] = [(offset + i * (skip % (size - 1) + 1)) % size for i in range(size)]
+    owner = {}
+    while len(owner) < size:
+        for shard in shards:
+            free = next((slot for slot in prefer[shard] if slot not in owner), None)
+            if free is not None:
+                owner[free] = shard
+    return [owner[slot] for slot in range(size)]
+
+
+def test_whole_rows_are_written_by_shard(spark, documents, tmp_path):
+    shards = [f"s{i}" for i in range(5)]
+    assert [shards[i] for i in sharding.fill_slots(shards, 101)] == plain_slots(shards, 101)
+    sharding.write_shards(sharding.place(documents, ["doc_id"], shards, 101), str(tmp_path / "out"))
+    back = spark.read.parquet(str(tmp_path / "out"))
+    assert sorted(map(tuple, back.select(*documents.columns).collect()), key=repr) == sorted(map(tuple, documents.collect()), key=repr)
+    assert all(plain_slots(shards, 101)[r.slot] == r.shard for r in back.collect())
+
+
 def test_word_tokenizer_equals_the_whole_text(tokenizers):
     from tokenizers import Tokenizer
 
@@ -141,6 +167,22 @@ def test_training_files_hold_all_tokens_in_order(spark, documents, tokenizers, t
     assert {d for r in index for d in r.doc_ids} == set(texts_of(documents))
 
 
+def test_sequences_are_stored_in_the_permuted_order(spark, documents, tokenizers, tmp_path):
+    path, length, key = f"{tokenizers}/byte_bpe_50k.tiktoken", 32, 5
+    rows = documents.coalesce(1)
+    index = training_order.write_shards(training_order.sequences(rows, path, END, length, key), f"file://{tmp_path}/files", 3)
+    stored = [training_order.read_records(f"file://{tmp_path}/files", r.shard, r.record, 1, length)[0].tolist()
+              for r in sorted(index.collect(), key=lambda r: r.slot)]
+    ids, at = word_tokenizer(path, END).encode(pa.array([r.text for r in rows.select("text").collect()]))
+    tokens = [t for i in range(len(at) - 1) for t in (*ids[at[i]:at[i + 1]].tolist(), END)]
+    tokens += [END] * (-len(tokens) % length)
+    plain = [tokens[i:i + length] for i in range(0, len(tokens), length)]
+    places = training_order.permute(np.arange(len(plain)), training_order.PARTITIONS * training_order.PER_PARTITION, key)
+    assert stored == [plain[i] for i in np.argsort(places)]
+    with pytest.raises(ValueError):
+        training_order.permute(np.array([9]), 9, key)
+
+
 @pytest.mark.parametrize("size", [1, 2, 7, 64, 1000])
 def test_permutation_is_one_to_one(size):
     assert sorted(training_order.permute(np.arange(size), size, key=9).tolist()) == list(range(size))
@@ -288,17 +330,42 @@ def test_passages_are_found_wherever_they_begin(spark):
     assert all((r.windows, r.edits) == (1, 0) for r in found)
 
 
-def test_alignment_distance_is_exact():
-    rng = random.Random(2)
-    item = made_up_text(77, 12)[:80]
-    block = contamination.Benchmark([(1, item)], contamination.Matching(window=80))
-    for edits in range(6):
-        text = list(item)
-        for _ in range(edits):
-            text[rng.randrange(len(text))] = "q"
-        chars = contamination.normalized(["zz " + "".join(text) + " zz"])[0]
-        window, band = block.regions(chars)
-        assert block.distances(chars, window, band).min() <= edits
+def fewest_edits(item: list[int], text: list[int]) -> int:
+    """The edits that turn ``item`` into the part of ``text`` closest to it."""
+    cost = [0] * (len(text) + 1)
+    for i, x in enumerate(item, 1):
+        last, cost = cost, [i]
+        for j, y in enumerate(text, 1):
+            cost.append(min(last[j - 1] + (x != y), last[j] + 1, cost[-1] + 1))
+    return min(cost)
+
+
+@pytest.mark.parametrize("pairs", [2_000_000, 40])
+def test_matches_equal_a_plain_edit_distance_search(spark, monkeypatch, pairs):
+    monkeypatch.setattr(contamination, "PAIRS", pairs)
+    rng = random.Random(21)
+    letters = lambda n, among: "".join(rng.choices(among, k=n))
+    items = [letters(n, "abcdefgh ") for n in range(1, 41) for _ in range(3)] + ["a" * 34, "ab" * 12]
+    texts = [letters(200, "abcdefgh ") for _ in range(6)] + ["a" * 150, "ab" * 60, ""]
+    for item in items[20:]:
+        copy = list(item)
+        for _ in range(rng.randrange(len(item) // 8 + 1)):
+            copy[rng.randrange(len(copy))] = rng.choice(["", "z", "ab"])
+        texts.append(letters(30, "efgh ") + "".join(copy) + letters(30, "efgh "))
+    chars = lambda text: np.trim_zeros(contamination.normalized([text])[0]).tolist()
+    known, searched = [chars(item) for item in items], [chars(text) for text in texts]
+    want = {(d, i) for i, item in enumerate(known) if item for d, text in enumerate(searched)
+            if len(item) <= len(text) + len(item) // 10 and fewest_edits(item, text) <= len(item) // 10}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contamination.benchmark_matches(docs, bench).collect()} == want
+
+
+def test_repetitive_texts_need_bounded_memory():
+    item, text = (contamination.normalized(["0" * n])[0][:-1] for n in (200, 300_000))
+    block = contamination.Benchmark([(1, item)], contamination.Matching())
+    parts = [len(place) for place, _ in block.regions(text)]
+    assert len(parts) > 10 and max(parts) < contamination.PAIRS
 
 
 # Credentials made up for the test.
@@ -377,3 +444,37 @@ def test_pipeline_stages(spark, data_dir):
     assert sizes == sorted(sizes, reverse=True) and sizes[-1] > 0.5 * sizes[0]
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert {r.doc_id for r in pieces.collect()} == {r.doc_id for r in docs.collect()}
+
+
+def test_pipeline_keeps_rows_and_columns_whole(spark, data_dir):
+    import corpus_pipeline
+
+    folder = str(data_dir / "sf0.001")
+    good = [r.text for r in spark.read.parquet(f"{folder}/documents.parquet").where("lang = 'en' AND n_chars > 900").orderBy("doc_id").limit(12).collect()]
+    secret = " password=hunter22x"  # made up for the test
+    rows = [(1, good[0], "q", "s", "x"), (1, good[0], "q", "s", "x"), (2, good[1] + secret, "q2", "s2", "y"), (2, good[2], "q3", "s3", "z"),
+            (None, good[3], None, None, None), (5, None, "q", "s", "t"), (6, "", "q", "s", "t")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality string, spans string, `rest.doc` string")
+    quality, copies, leaks, secrets_, packing_ = (stage for _, stage in corpus_pipeline.STAGES)
+    plain = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    ordered = sorted(rows, key=repr)
+    kept = plain(quality(spark, docs, folder))
+    assert kept and all(row in ordered and row[1] for row in kept)
+    assert plain(copies(spark, docs, folder)) == sorted([rows[0], *rows[2:]], key=repr)
+    clean = plain(secrets_(spark, docs, folder))
+    assert [row[2:] for row in clean] == [row[2:] for row in ordered] and not any("hunter22x" in (row[1] or "") for row in clean)
+    assert set(plain(leaks(spark, docs, folder))) <= set(ordered) and rows[5] in plain(leaks(spark, docs, folder))
+    assert packing_(spark, docs, folder).select("doc_id").distinct().count() == 5
+    for stage in (quality, copies, leaks, secrets_):
+        empty = stage(spark, docs.limit(0), folder)
+        assert empty.count() == 0 and empty.columns == docs.columns
+
+
+def test_empty_tables(spark, tokenizers):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, made_up_text(3, 40))], "item_id long, text string")
+    path = f"{tokenizers}/byte_bpe_50k.tiktoken"
+    for result in (contamination.benchmark_matches(none, bench), token_counts.token_counts(none, f"{tokenizers}/piece_bpe_32k.model"),
+                   sharding.place(none, ["doc_id"], ["a"], 7), secrets.find_secrets(none), packing.pack(none, path, END),
+                   near_duplicates.near_duplicates(none), training_order.sequences(none, path, END, 32, 1)):
+        assert result.count() == 0

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from alertlake.operators import dashboard as d, landing as L, quality, rollup
 from alertlake.operators.fact import fct_alerts
-from alertlake.plans import ingest, tables, upkeep
+from alertlake.plans import ingest, quality as plans, tables, upkeep
 from alertlake.sources.raw_store import ID_RANGE, RawStore
+from helpers import duckdb_rows
 from tables_folder import T0, raw_rows, record, write_tables
 from alertlake.schemas import RAW_ALERTS
 
@@ -100,6 +101,13 @@ def test_gate_history(spark):
     assert totals == {(r.table_name, r.column_name, r.check): r.failures for r in quality.alarm_checks(raw).collect()}
 
 
+def test_gate_history_ends_at_the_totals(spark, sf_small):
+    history = plans.gate_history(spark, sf_small)
+    last = history.agg(F.max("merged_at")).first()[0]
+    got = rows(history.where(F.col("merged_at") == F.lit(last)).select("table_name", "column_name", "check", "failures"))
+    assert got == sorted(duckdb_rows(plans.GATE_TOTALS_SQL, sf_small, ["raw_alerts", "cities"]), key=repr)
+
+
 def test_rollup_equals_the_fact_after_each_merge(spark, folder, store, tmp_path):
     cities = spark.read.parquet(f"{folder}/cities.parquet")
     daily = upkeep.DailyRollup(store, cities, str(tmp_path / "rollup"))

@@ -52,7 +52,8 @@ def near_pairs(words: DataFrame) -> DataFrame:
         F.array(half, half + 1), lambda size: F.transform(F.sequence(zero, length - size), lambda at: part(at, size))))))
     shorter = F.length("a") - F.length("b")
     near = ((shorter == 1) | ((shorter == 0) & (F.col("a") < F.col("b")))) & (F.levenshtein("a", "b", 1) == 1)
-    found = chunks.join(grams, (chunks["at"] == grams["at"]) & (chunks["part"] == grams["part"]) & near)
+    # The grams take far more room than the words they are estimated by: broadcast, they would fill the driver.
+    found = chunks.join(grams.hint("merge"), (chunks["at"] == grams["at"]) & (chunks["part"] == grams["part"]) & near)
     return found.select("a", "a_n", "b", "b_n").distinct()
 
 
@@ -65,7 +66,7 @@ def roots(forms: DataFrame) -> DataFrame:
     state = written(forms.select("word", F.col("form").alias("root"), F.lit(True).alias("moved")), "roots")
     while not state.where("moved").isEmpty():
         onward = state.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        state = written(state.join(onward, "root", "left").select(
+        state = written(state.join(onward.hint("merge"), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
     return state.select("word", "root")
 
@@ -88,6 +89,7 @@ def spelling_variants(documents: DataFrame) -> DataFrame:
     has_form = best_n >= DOMINANCE * F.col("n")
     near = written(near.select("word", "n_near", F.when(has_form, F.col("best.near")).alias("form"),
                                F.when(has_form, best_n).alias("form_n")), "near-words")
-    return (words.join(near, "word", "left").join(roots(near.where("form IS NOT NULL")), "word", "left")
+    return (words.join(near.hint("merge"), "word", "left")
+            .join(roots(near.where("form IS NOT NULL")).hint("merge"), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n",
                     F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form_n"))

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from alertlake.llm.spelling import spelling_variants
+from alertlake.llm.spelling import near_pairs, spelling_variants
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -59,6 +59,13 @@ def test_forms_are_followed_to_the_end(spark):
     assert got["abcde"] == ("abcdef", "abcdefghi") and got["abcdefghi"] == (None, "abcdefghi")
 
 
+def test_no_side_of_the_comparison_is_sent_to_the_driver(spark, tmp_path):
+    spark.createDataFrame([("abcdef", 3), ("abcdeg", 9)], "word string, n long").write.parquet(str(tmp_path / "words"))
+    pairs = near_pairs(spark.read.parquet(str(tmp_path / "words")))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in pairs.collect()] == [("abcdef", 3, "abcdeg", 9)]
+
+
 def test_no_words(spark):
     for rows in ([], [(1, None), (None, "ab ab ab")]):
         assert spelling_variants(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0

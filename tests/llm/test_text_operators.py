@@ -274,6 +274,12 @@ def test_all_texts_together_have_a_probability_of_one_at_most(spark):
     assert 0.5 < scores.agg(F.sum(F.pow(F.lit(10.0), "score"))).first()[0] <= 1
 
 
+def test_long_texts_of_a_group_are_hashed_in_slices():
+    near_duplicates.word_runs.cache_clear()
+    near_duplicates.by_full_set(pa.table({"text": [made_up_text(i, 20_000) for i in range(30)]}))
+    assert len(near_duplicates.word_runs().powers) <= 1 << 20
+
+
 def test_near_duplicates_equal_all_pairs(documents):
     sets = dict(zip(texts_of(documents), near_duplicates.shingle_sets(pa.array(texts_of(documents).values()))))
     label = {i: i for i in sets}

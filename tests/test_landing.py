@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from alertlake.operators import landing as L
 from alertlake.schemas import RAW_ALERTS
+from alertlake.session import LISTING_TASKS
 from alertlake.sources.landing_files import read_landing_files, write_landing_files
 from alertlake.sources.raw_store import RawStore
 from alertlake.streaming import landing as st
@@ -99,6 +100,21 @@ def test_landing_files_round_trip(spark, lines, tmp_path):
         sorted(map(tuple, lines.drop("landed_at").collect()), key=repr)
 
 
+def test_many_landing_files_are_listed_in_few_tasks(spark, tmp_path):
+    most = 4 * spark.sparkContext.defaultParallelism
+    n, root = most + 40, str(tmp_path / "many")
+    write_landing_files(spark.range(n).selectExpr("concat('alerts/', id, '.json') AS file_path", "0 AS line_no",
+                                                  "'{}' AS line"), root)
+    before = spark.conf.get(LISTING_TASKS)
+    spark.sparkContext.setJobGroup("listing", "list many landing files")
+    back = read_landing_files(spark, root)
+    spark.sparkContext.setJobGroup("after", "count their lines")
+    jobs = spark.sparkContext.statusTracker()
+    stages = [stage for job in jobs.getJobIdsForGroup("listing") for stage in jobs.getJobInfo(job).stageIds]
+    assert stages and max(jobs.getStageInfo(stage).numTasks for stage in stages) <= most
+    assert back.count() == n and spark.conf.get(LISTING_TASKS) == before
+
+
 def _ingest(spark, lines, tmp_path, target_path, arrivals):
     root, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
     store = RawStore(spark, target_path, str(tmp_path / "appends"))

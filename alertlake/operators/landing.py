landing_retry: shuffle the landing lines once to merge them

Symptom: landing_retry, and every other merge of landing files, shuffled all lines by file and then again by id as soon as they were too many to broadcast, so its cost jumped with the size of the tables.
Evidence: on the profiler's larger tables the merge read the decoded lines six times; all of landing_retry wrote 80 MB of shuffle and read 9,548,291 rows, in 45 jobs.
Fix: the list of rejected files, already stored, is passed on, so Spark knows that it is short and broadcasts it. Only the first source of each id is compared with the stored ids, and the lines then meet the new ones once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 731 -> 604 s, shuffle 1.80 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.88 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 289 -> 243 MB; at 6 GB of input CPU 1313 -> 1041 s, shuffle 5.34 -> 2.92 GB, spill 2.94 -> 1.66 GB, read 2.51 -> 1.90 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 713 -> 611 s, shuffle 1.80 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.88 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 289 -> 243 MB.

@@ -71,16 +71,17 @@ def failed_files(rows: DataFrame) -> DataFrame:
     return file_manifest(rows).where("bad_lines > 0").drop("landed_at")
 
 
-def loaded_rows(rows: DataFrame) -> DataFrame:
+def loaded_rows(rows: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """Typed rows of every non-NULL line of the files that load, with file_path, line_no and landed_at.
 
-    ``rows`` are :func:`decoded` lines. They are read twice, so store them first
-    where decoding costs more than reading. The rejected-file list carries no
-    hint: it is one row per rejected file, and adaptive execution broadcasts it
-    once its measured size is small.
+    ``rows`` are :func:`decoded` lines. ``rejected`` are their :func:`failed_files`
+    as stored: Spark then knows the size of this short list before it runs, and
+    broadcasts it instead of shuffling all lines by file. Without it, the lines
+    are read twice, so store them first where decoding costs more than reading.
     """
-    rejected = rows.where(~F.col("valid")).select("file_path").distinct()
-    return (rows.where(F.col("valid")).join(rejected, "file_path", "left_anti")
+    if rejected is None:
+        rejected = rows.where(~F.col("valid")).select("file_path").distinct()
+    return (rows.where(F.col("valid")).join(rejected.select("file_path"), "file_path", "left_anti")
             .select("file_path", "line_no", "landed_at", *FEED_FIELDS))
 
 
@@ -110,7 +111,7 @@ def last_file(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("file_path") == F.lit(newest))
 
 
-def unseen(batch: DataFrame, target: DataFrame, small_batch: bool | None = None) -> DataFrame:
+def unseen(batch: DataFrame, target: DataFrame, small_batch: bool | None = None, nulls: bool = True) -> DataFrame:
     """Batch rows whose rid is NULL or matches no target rid; repeats kept.
 
     For a small batch (a micro-batch or one file), history is semi-joined to
@@ -118,6 +119,7 @@ def unseen(batch: DataFrame, target: DataFrame, small_batch: bool | None = None)
     but never shuffled. Otherwise both sides shuffle on rid, which also lays
     the rows out for any later work keyed by rid. ``small_batch`` None means
     the batch's distinct rids are counted (up to the broadcast bound) to decide.
+    With ``nulls`` False, the batch has no NULL rid and is not searched for any.
     """
     keys = batch.where(F.col("rid").isNotNull()).select("rid").distinct()
     stored = target.where(F.col("rid").isNotNull()).select("rid")
@@ -127,8 +129,8 @@ def unseen(batch: DataFrame, target: DataFrame, small_batch: bool | None = None)
         seen = stored.join(F.broadcast(keys), "rid", "left_semi").distinct()
         return batch.join(F.broadcast(seen), "rid", "left_anti")
     # NULL ids match nothing; kept out of the shuffle, they do not meet in one task.
-    nulls = batch.where(F.col("rid").isNull())
-    return batch.where(F.col("rid").isNotNull()).join(stored, "rid", "left_anti").unionByName(nulls)
+    new = batch.where(F.col("rid").isNotNull()).join(stored, "rid", "left_anti")
+    return new.unionByName(batch.where(F.col("rid").isNull())) if nulls else new
 
 
 def first_source_rows(rows: DataFrame, target: DataFrame, order: list[str],
@@ -138,21 +140,25 @@ def first_source_rows(rows: DataFrame, target: DataFrame, order: list[str],
     A non-NULL rid is inserted from the first source holding it, unless the
     target already has it: all rows of the rid whose ``order`` values are the
     least. When ``order`` identifies a row (file_path, line_no), that is one
-    row per rid. NULL-rid rows are all inserted. NULL rids are set apart
-    before the shuffle by rid, so they never pile up in one task.
+    row per rid. NULL-rid rows are all inserted.
+    """
+    return marked_new(rows, target, order, small_batch).where("is_new").drop("is_new")
+
 
-    The first source of each rid is a partial (map-side) aggregate, joined
-    back on rid and the order columns: a rid seen in very many sources stays
-    one aggregate row, and a skewed join partition can be split at run time.
+def marked_new(rows: DataFrame, target: DataFrame, order: list[str],
+               small_batch: bool | None = None) -> DataFrame:
+    """``rows`` with ``is_new``: whether the merge of :func:`first_source_rows` inserts the row.
+
+    The first source of each rid is found by a partial (map-side) aggregate,
+    and only these, one short row per rid, are compared with the target. The
+    rows themselves then meet them on rid and source, so neither a rid seen in
+    very many sources nor the NULL rids pile up in one task.
     """
-    nulls = rows.where(F.col("rid").isNull())
-    fresh = unseen(rows.where(F.col("rid").isNotNull()), target, small_batch)
-    keys = list(order)
-    firsts = (fresh.groupBy("rid").agg(F.min(F.struct(*[F.col(c) for c in keys])).alias("_first"))
-              .select("rid", *[F.col(f"_first.{c}").alias(c) for c in keys]))
-    if small_batch:
-        firsts = F.broadcast(firsts)
-    return fresh.join(firsts, ["rid", *keys], "left_semi").unionByName(nulls)
+    firsts = (rows.where(F.col("rid").isNotNull()).groupBy("rid")
+              .agg(F.min(F.struct(*order)).alias("_first")).select("rid", "_first.*"))
+    new = unseen(firsts, target, small_batch, nulls=False).withColumn("_new", F.lit(True))
+    is_new = F.col("rid").isNull() | F.col("_new").isNotNull()
+    return rows.join(new, ["rid", *order], "left").select(*rows.columns, is_new.alias("is_new"))
 
 
 def stamped(rows: DataFrame, stamp: dt.datetime | None = None) -> DataFrame:
@@ -167,9 +173,10 @@ def insert_only_merge(target: DataFrame, batch: DataFrame,
     return target.select(*RAW_COLUMNS).unionByName(stamped(unseen(batch, target), stamp))
 
 
-def backfill_rows(target: DataFrame, rows: DataFrame, once: bool = False) -> DataFrame:
+def backfill_rows(target: DataFrame, rows: DataFrame, once: bool = False,
+                  rejected: DataFrame | None = None) -> DataFrame:
     """Of decoded lines, those that a file-by-file merge in file_path order inserts."""
-    return first_source_rows(loaded_rows(rows), target, ["file_path", "line_no"] if once
+    return first_source_rows(loaded_rows(rows, rejected), target, ["file_path", "line_no"] if once
                              else ["file_path"], small_batch=False)
 
 
@@ -179,12 +186,10 @@ def retry_outcomes(target: DataFrame, rows: DataFrame) -> DataFrame:
     ``outcome`` is ``failing`` for a line left out, ``inserted`` for one whose
     rid is NULL or new, and else ``known``.
     """
-    place = ["file_path", "line_no"]
-    taken = first_source_rows(rows.where("valid"), target, ["file_path"], small_batch=False)
-    marked = rows.join(taken.select(*place, F.lit("inserted").alias("_taken")), place, "left")
     fields = [F.when(F.col("valid"), F.col(name)).alias(name) for name in FEED_FIELDS]
-    return marked.select(*place, *fields, F.when(~F.col("valid"), "failing").otherwise(
-        F.coalesce("_taken", F.lit("known"))).alias("outcome"))
+    marked = marked_new(rows.select("file_path", "line_no", "valid", *fields), target, ["file_path"], small_batch=False)
+    outcome = F.when(~F.col("valid"), "failing").when(F.col("is_new"), "inserted").otherwise("known")
+    return marked.select("file_path", "line_no", *FEED_FIELDS, outcome.alias("outcome"))
 
 
 def file_number(file_path: str = "file_path") -> Column:

@@ -34,15 +34,14 @@ def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written(rows, "decoded-lines")
 
 
-def _loaded(spark: SparkSession, tables_dir: str, rejects: RejectStore | None = None) -> DataFrame:
-    """The decoded landing lines, once the files that fail are stored apart.
+def _loaded(spark: SparkSession, tables_dir: str, rejects: RejectStore | None = None) -> tuple[DataFrame, DataFrame]:
+    """The decoded landing lines and the paths of the files that fail, once these are stored apart.
 
     Each file is a load of its own: a failing one is stored with its reason in
     ``rejects`` (a fresh folder by default), and the others go on.
     """
     rows = _decoded(spark, tables_dir)
-    (rejects or rejects_for(spark)).add(landing.failed_files(rows), _lines(spark, tables_dir))
-    return rows
+    return rows, (rejects or rejects_for(spark)).add(landing.failed_files(rows), _lines(spark, tables_dir))
 
 
 def rejects_for(spark: SparkSession, rejects_dir: str | None = None) -> RejectStore:
@@ -82,7 +81,7 @@ def landing_strict_keys(spark, tables_dir):
 
 def ndjson_scan(spark, tables_dir, rejects_dir=None):
     """Every line of the landing files that load, typed; failed loads are stored as error records."""
-    rows = landing.loaded_rows(_loaded(spark, tables_dir, rejects_for(spark, rejects_dir)))
+    rows = landing.loaded_rows(*_loaded(spark, tables_dir, rejects_for(spark, rejects_dir)))
     return rows.select("file_path", "line_no", *FEED_FIELDS)
 
 
@@ -117,14 +116,14 @@ def ingestion_stamp(spark, tables_dir, stamp: dt.datetime = MERGE_STAMP, log_dir
 
 def merge_landing(spark: SparkSession, tables_dir: str, store: RawStore, rejects: RejectStore | None = None) -> int:
     """Merges every loadable landing file, in file_path order, as one merge and returns its id."""
-    rows = _loaded(spark, tables_dir, rejects)
-    return store.append(landing.stamped(landing.backfill_rows(store.read(), rows)))
+    rows, rejected = _loaded(spark, tables_dir, rejects)
+    return store.append(landing.stamped(landing.backfill_rows(store.read(), rows, rejected=rejected)))
 
 
 def merge_each_file(spark: SparkSession, tables_dir: str, store: RawStore) -> DataFrame:
     """Like :func:`merge_landing`, with a merge for each file; returns the decoded lines."""
-    rows = _loaded(spark, tables_dir)
-    inserted = landing.backfill_rows(store.read(), rows)
+    rows, rejected = _loaded(spark, tables_dir)
+    inserted = landing.backfill_rows(store.read(), rows, rejected=rejected)
     store.append_each(inserted.select(*FEED_FIELDS, F.current_timestamp().alias("ingested_at"),
                                       landing.file_number().alias(MERGE_ID)))
     return rows

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import StructType
 
 from ..schemas import LANDING_LINES, REJECTED_FILES, RETRIED_LINES
+from ..session import broadcast_if_small
 from .merge_table import MergeTable
 from .tables import parquet_or_empty
 
@@ -32,8 +33,8 @@ class RejectStore:
         self.root = root.rstrip("/")
         self.retried = MergeTable(spark, f"{self.root}/retried", RETRIED_LINES)
 
-    def add(self, failed: DataFrame, lines: DataFrame) -> int:
-        """Stores the ``failed`` files (an error record each) with their ``lines``; returns how many there are."""
+    def add(self, failed: DataFrame, lines: DataFrame) -> DataFrame:
+        """Stores the ``failed`` files (an error record each) with their ``lines``; returns their paths as stored."""
         load_id = F.lit(int(time.time() * 1_000_000)).cast("long")
         columns = [F.col(f.name) for f in REJECTED_FILES.fields]
         path = f"{self.root}/files"
@@ -43,7 +44,7 @@ class RejectStore:
             log.warning("%d landing files rejected; see %s", n, path)
             (lines.join(stored, "file_path", "left_semi").select(*LANDING_LINES.fieldNames(), load_id.alias(LOAD))
              .write.mode("append").parquet(f"{self.root}/lines"))
-        return n
+        return stored
 
     def _stored(self, name: str, schema: StructType) -> DataFrame:
         return parquet_or_empty(self.spark, f"{self.root}/{name}", StructType([*schema.fields]).add(LOAD, "long"))
@@ -57,5 +58,5 @@ class RejectStore:
     def lines(self) -> DataFrame:
         """The lines of the failed files, as landed."""
         stored = self._stored("lines", LANDING_LINES)
-        latest = stored.groupBy("file_path").agg(F.max(LOAD).alias(LOAD))
+        latest = broadcast_if_small(stored.groupBy("file_path").agg(F.max(LOAD).alias(LOAD)))
         return stored.join(latest, ["file_path", LOAD], "left_semi").drop(LOAD)

@@ -21,10 +21,13 @@ def read(spark: SparkSession, tables_dir: str, name: str, parse_heavy: bool = Fa
 
 
 def parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet data at ``path`` read as ``schema``, or no rows where nothing was written yet."""
+    """The Parquet data at ``path`` read as ``schema``, or no rows where nothing was written yet.
+
+    Because of the limit, Spark knows beforehand that there are no rows, and plans no tasks and joins for them.
+    """
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).limit(0)

@@ -36,6 +36,14 @@ FILES = {
 }
 
 
+def rows_of(df) -> list:
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture
 def lines(spark):
     rows = [(path, T0, i, line) for path, ls in FILES.items() for i, line in enumerate(ls)]
@@ -86,6 +94,37 @@ def test_file_by_file_rule(spark, lines, target):
     assert once == 1
 
 
+def test_lines_are_shuffled_once_to_merge_them(spark, lines, target, tmp_path):
+    stored = {}
+    for name, df in {"rows": L.decoded(lines).drop("line"), "rejected": L.failed_files(L.decoded(lines)), "target": target}.items():
+        df.write.parquet(str(tmp_path / name))
+        stored[name] = spark.read.parquet(str(tmp_path / name))
+    loaded = L.loaded_rows(stored["rows"], stored["rejected"])
+    assert rows_of(loaded) == rows_of(L.loaded_rows(stored["rows"]))
+    assert "Exchange hashpartitioning" not in plan_of(loaded)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for tables that are too large to broadcast
+    try:
+        taken = L.first_source_rows(loaded.localCheckpoint(), stored["target"], ["file_path"], small_batch=False)
+        # The rows, the first source of each id, those of them that are new, and the ids of the target.
+        assert plan_of(taken).count("Exchange hashpartitioning") == 4
+        assert rows_of(taken.select("file_path", "line_no")) == rows_of(
+            L.backfill_rows(target, L.decoded(lines)).select("file_path", "line_no"))
+    finally:
+        spark.conf.set(threshold, before)
+
+
+def test_a_hundred_sources_of_one_id_and_null_ids(spark, target):
+    """An id in every file is taken from the first, NULL ids from all, whatever the way to compare them."""
+    made = spark.range(200).selectExpr("format_string('alerts/%03d.json', id DIV 2) AS file_path", "CAST(id % 2 AS INT) AS line_no",
+                                       "IF(id % 2 = 0, 5L, NULL) AS rid")
+    for small in (None, True, False):
+        got = L.first_source_rows(made, target, ["file_path"], small).collect()
+        assert sorted(r.file_path for r in got if r.rid is None) == [f"alerts/{n:03d}.json" for n in range(100)]
+        assert [(r.file_path, r.line_no) for r in got if r.rid == 5] == [("alerts/000.json", 0)]
+
+
 def test_replaying_a_merge_changes_nothing_for_known_rids(spark, lines, target):
     first = L.insert_only_merge(target, L.loaded_rows(L.decoded(lines)), T0).cache()
     again = L.insert_only_merge(first, L.loaded_rows(L.decoded(lines)).where(F.col("rid").isNotNull()), T0)

@@ -191,6 +191,22 @@ def test_replayed_micro_batch_writes_its_rows_once(spark, lines, target, tmp_pat
     assert store.read().count() == 1 + L.backfill_rows(target, L.decoded(lines)).count()
 
 
+def test_stream_does_not_search_a_batch_for_rejected_files_again(spark, lines, target, tmp_path, monkeypatch):
+    target.write.parquet(str(tmp_path / "raw"))
+    plans, loaded_rows = [], L.loaded_rows
+
+    def noted(*given):
+        plans.append(plan_of(loaded := loaded_rows(*given)))
+        return loaded
+
+    monkeypatch.setattr(st.ops, "loaded_rows", noted)
+    handler = st.LandingIngest(RawStore(spark, str(tmp_path / "raw"), str(tmp_path / "appends")), str(tmp_path / "reports"), 7)
+    for batch, paths in enumerate((list(FILES)[:2], list(FILES)[2:])):  # the first one without a rejected file
+        handler(lines.where(F.col("file_path").isin(paths)), batch)
+    assert [r.rejected_files for r in handler.results] == [0, 2]
+    assert len(plans) == 2 and not any("HashAggregate" in plan for plan in plans)
+
+
 def test_backfill_equals_file_by_file_replay(spark, data_dir):
     """The one-pass backfill equals merging the loaded files one at a time, in order."""
     from alertlake.sources.tables import read

@@ -74,6 +74,18 @@ def test_only_the_ranges_of_a_batch_are_read(spark, tmp_path):
     assert rows(L.unseen(batch, near).select("rid")) == rows(L.unseen(batch, store.read()).select("rid"))
 
 
+def test_merges_are_listed_without_reading_their_rows(spark, store):
+    assert store.merged.merges() == []
+    for merge in (30, -7, 4):
+        store.append(spark.createDataFrame(raw_rows([merge]), RAW_ALERTS), merge)
+    store.append(spark.createDataFrame([], RAW_ALERTS), 5)  # a merge without rows
+    store.index_ids()
+    spark.sparkContext.setJobGroup("merges", "list the merges")
+    assert store.merged.merges() == [-7, 4, 30] and set(store.ids.merges()) >= {-7, 4, 30}
+    spark.sparkContext.setJobGroup("after", "go on")
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("merges")
+
+
 def test_check_figures_add_up_over_merges(spark, folder, store, tmp_path):
     cities = spark.read.parquet(f"{folder}/cities.parquet")
     ingest.merge_each_file(spark, folder, store)
